@@ -110,14 +110,17 @@ def classify_records(raw: DataFrame, missing_value: float | None = 0.0) -> DataF
         return F.col(name).isNotNull() & ~F.is_variant_null(F.col(name))
 
     def id_ok(name: str) -> Column:
-        return (_vtype(F.col(name)) == "STRING") & _as_string(F.col(name)).rlike(UUID_PATTERN)
+        return F.coalesce(
+            (_vtype(F.col(name)) == "STRING") & _as_string(F.col(name)).rlike(UUID_PATTERN), F.lit(False))
 
     known = F.array(*[F.lit(f) for f in FIELDS])
-    type_ok = (_vtype(F.col("_type")) == "STRING") & _as_string(F.col("_type")).isin(*SENSOR_TYPES)
+    type_ok = F.coalesce(
+        (_vtype(F.col("_type")) == "STRING") & _as_string(F.col("_type")).isin(*SENSOR_TYPES), F.lit(False))
     value_missing = ~present("_value")
     value_ok = F.col("_value_kind").rlike(_NUMERIC_VARIANT) | (
         (F.col("_value_kind") == "STRING") & _as_string(F.col("_value")).rlike(NUMBER_TEXT_PATTERN)
     )
+    value_ok = F.coalesce(value_ok, F.lit(False))
     if missing_value is not None:
         value_ok = value_ok | value_missing
 
