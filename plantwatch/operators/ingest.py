@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions.validation import classify_records
-from plantwatch.operators.sequence import lag_by_position
+from plantwatch.functions.timecols import floor_time, interval_micros
+from plantwatch.operators.sequence import lag_by_position, max_before_position
 from plantwatch.schemas import READING_COLUMNS, REJECT_COLUMNS
 
 
@@ -77,3 +78,48 @@ def partition_quality(records: DataFrame) -> DataFrame:
         F.max("event_time").alias("max_event_time"),
         F.count_if(F.col("event_time") < F.col("_prev_ts")).alias("n_out_of_order"),
     )
+
+
+def readings_dedup(readings: DataFrame) -> DataFrame:
+    """One reading per group of producer-retry copies: the earliest delivered.
+
+    Copies agree on every parsed field and the record time (NaN equals NaN in
+    grouping).  The aggregate keeps a running minimum of (partition, offset),
+    so even a huge group of copies is combined before the shuffle.
+    """
+    keys = ["sensor_id", "machine_id", "sensor_type", "value", "reading_ts", "event_time"]
+    first = readings.groupBy(*keys).agg(F.min(F.struct("partition", "offset")).alias("_first"))
+    return first.select(
+        F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"), *keys
+    ).select(*READING_COLUMNS)
+
+
+def _trim_ws(c):
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
+def key_payload_mismatch(records: DataFrame) -> DataFrame:
+    """Valid readings whose record key is missing or names another sensor/type."""
+    valid = classified(records).where(F.col("reason").isNull())
+    key_text = F.make_valid_utf8(F.col("key").cast("string"))
+    expected = F.concat(F.col("sensor_id"), F.lit("-"), F.col("sensor_type"))
+    return valid.select("partition", "offset", key_text.alias("key_text"), expected.alias("expected_key")) \
+        .where(F.col("key_text").isNull()
+               | (F.lower(_trim_ws(F.col("key_text"))) != F.lower(F.col("expected_key"))))
+
+
+def late_reading_audit(records: DataFrame, width: str = "10 seconds", delay: str = "5 seconds") -> DataFrame:
+    """Valid readings whose window had closed when they arrived, judging each
+    partition by the greatest record time it had delivered before."""
+    cls = classified(records)
+    seen = max_before_position(cls, ["partition"], "offset", "event_time", "seen_max")
+    close_after = interval_micros(width) + interval_micros(delay)
+    valid = seen.where(F.col("reason").isNull()).withColumn(
+        "window_start", floor_time(F.col("event_time"), width))
+    late = valid.where(F.col("seen_max").isNotNull()
+                       & (F.unix_micros("seen_max") >= F.unix_micros("window_start") + F.lit(close_after)))
+    return late.select(
+        "partition", "offset", "sensor_id", "machine_id", "sensor_type", "event_time", "window_start",
+        "seen_max",
+        F.floor((F.unix_micros("seen_max") - F.unix_micros("event_time")) / 1000).cast("long").alias("lateness_ms"),
+    )

@@ -22,6 +22,7 @@ def build_session(
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra: dict | None = None,
+    driver_memory: str | None = "16g",
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the operators expect."""
     builder = SparkSession.builder.appName(app_name)
@@ -36,12 +37,16 @@ def build_session(
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
+    if driver_memory and (master or "").startswith("local"):
+        conf["spark.driver.memory"] = driver_memory
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    checkpoint_root(spark)
+    return spark
 
 
 def _is_local(spark: SparkSession) -> bool:
