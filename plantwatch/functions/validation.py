@@ -143,9 +143,11 @@ def classify_records(raw: DataFrame, missing_value: float | None = 0.0) -> DataF
     else:
         value_col = F.when(value_missing, F.lit(float(missing_value))).otherwise(number)
 
-    out = staged.select(
-        *[c for c in raw.columns if c != "value"],
-        F.col("payload"),
+    # The results are produced by a generator over a one-element array: a
+    # filter on them (such as reason IS NULL) cannot be pushed below a
+    # generator, so the optimizer never inlines the parse into the filter
+    # and each payload is parsed exactly once.
+    results = F.struct(
         reason.alias("reason"),
         F.lower(_as_string(F.col("_sensor"))).alias("sensor_id"),
         F.lower(_as_string(F.col("_machine"))).alias("machine_id"),
@@ -153,4 +155,9 @@ def classify_records(raw: DataFrame, missing_value: float | None = 0.0) -> DataF
         value_col.cast("double").alias("value"),
         F.col("_reading_ts").alias("reading_ts"),
     )
+    out = staged.select(
+        *[c for c in raw.columns if c != "value"],
+        F.col("payload"),
+        F.inline(F.array(results)),
+    )
     return out

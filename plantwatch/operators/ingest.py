@@ -14,11 +14,12 @@ from plantwatch.functions.validation import classify_records
 from plantwatch.functions.timecols import floor_time, interval_micros
 from plantwatch.operators.sequence import lag_by_position, max_before_position
 from plantwatch.schemas import READING_COLUMNS, REJECT_COLUMNS
+from plantwatch.sources.tables import spread
 
 
 def classified(records: DataFrame, missing_value: float | None = 0.0) -> DataFrame:
     """Every record with its parsed fields, ``reason`` null for valid ones."""
-    return classify_records(records, missing_value).withColumnRenamed("timestamp", "event_time")
+    return classify_records(spread(records), missing_value).withColumnRenamed("timestamp", "event_time")
 
 
 def ingest_readings(records: DataFrame, missing_value: float | None = 0.0) -> DataFrame:

@@ -20,6 +20,21 @@ _COLUMNS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan that yields fewer tasks than the cluster has cores.
+
+    Parsing is CPU-bound per record; a small table stored as one row group
+    would otherwise be parsed by a single task.  Large inputs already yield
+    many splits, so they pass through untouched and no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
