@@ -15,6 +15,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantwatch.functions.stats import exact_mean
 from plantwatch.schemas import AVERAGE_COLUMNS
 
 DEFAULT_ORDER = ("event_time", "partition", "offset")
@@ -38,7 +39,7 @@ def window_averages(
         readings.groupBy("machine_id", "sensor_type", F.window(time_col, width).alias("window"))
         .agg(
             F.min_by("sensor_id", order).alias("sensor_id"),
-            F.avg("value").alias("avg_value"),
+            exact_mean(F.col("value")).alias("avg_value"),
             F.count(F.lit(1)).alias("n_readings"),
             F.max("reading_ts").alias("last_ts"),
         )
@@ -53,7 +54,7 @@ def sliding_averages(readings: DataFrame, width: str = "60 seconds", slide: str
     """Averages over sliding windows: each reading counts in width/slide windows."""
     return (
         readings.groupBy("machine_id", "sensor_type", F.window("event_time", width, slide).alias("w"))
-        .agg(F.avg("value").alias("avg_value"), F.count(F.lit(1)).alias("n_readings"))
+        .agg(exact_mean(F.col("value")).alias("avg_value"), F.count(F.lit(1)).alias("n_readings"))
         .select("machine_id", "sensor_type",
                 F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "avg_value", "n_readings")
