@@ -67,14 +67,19 @@ def _as_string(v: Column) -> Column:
 
 
 def parse_time_text(text: Column) -> Column:
-    """Local timestamp (timestamp_ntz) from reading time text, or null if invalid."""
-    date = F.regexp_extract(text, TIME_PATTERN, 1)
-    hhmm = F.regexp_extract(text, TIME_PATTERN, 2)
-    secs = F.regexp_extract(text, TIME_PATTERN, 4)
-    frac = F.regexp_extract(text, TIME_PATTERN, 6)
-    secs = F.when(secs == "", F.lit("00")).otherwise(secs)
-    micros = F.substring(F.rpad(frac, 9, "0"), 1, 6)
-    normalized = F.concat(date, F.lit(" "), hhmm, F.lit(":"), secs, F.lit("."), micros)
+    """Local timestamp (timestamp_ntz) from reading time text, or null if invalid.
+
+    One pattern check validates the shape; the pattern fixes every position,
+    so the parts are then cut out by position, which is much cheaper than
+    extracting regex groups.
+    """
+    core = F.when(text.endswith(F.lit("Z")), F.substr(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+    n = F.length(core)
+    secs = F.when(n >= 19, F.substring(core, 18, 2)).otherwise(F.lit("00"))
+    frac = F.when(n >= 21, F.substring(core, 21, 9)).otherwise(F.lit(""))
+    micros = F.substring(F.rpad(frac, 6, "0"), 1, 6)
+    normalized = F.concat(F.substring(core, 1, 10), F.lit(" "), F.substring(core, 12, 5), F.lit(":"), secs,
+                          F.lit("."), micros)
     return F.when(text.rlike(TIME_PATTERN), normalized.try_cast("timestamp_ntz"))
 
 

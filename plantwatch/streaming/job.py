@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantwatch.config import DEFAULT_CONFIG, MonitoringConfig
 from plantwatch.functions import text
+from plantwatch.functions.timecols import floor_time, interval_micros
 from plantwatch.operators import ingest, outputs
 from plantwatch.operators.averages import window_averages
 from plantwatch.operators.series import labels_text
@@ -60,6 +61,12 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def read_batch_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop("batch")
 
@@ -175,6 +182,41 @@ class MonitoringJob:
         return self._start(pipeline.stream_readings_dedup(self.source(), "10 minutes", self.opt.cfg),
                            "readings_dedup")
 
+    def start_late_report(self) -> StreamingQuery:
+        """Readings that arrive after their window closed, as the averages
+        query drops them.
+
+        The watermark of a micro-batch is the greatest event time of earlier
+        batches minus the delay (never decreasing); a reading whose window
+        ends at or before it is late.  Each batch records its greatest event
+        time in a small table keyed by batch id, so a retried batch finds the
+        same watermark.
+        """
+        cfg = self.opt.cfg
+        width_us = interval_micros(cfg.average_window)
+        delay_us = interval_micros(cfg.watermark_delay)
+        readings = self.classified_stream().where(F.col("reason").isNull()).select(*READING_COLUMNS)
+        table, marks, spark = self.paths.table("late_readings"), self.paths.table("batch_max_event_time"), self.spark
+
+        def deliver(batch: DataFrame, batch_id: int) -> None:
+            earlier = None
+            if path_exists(spark, marks):
+                earlier = read_batch_table(spark, marks).where(F.col("batch_id") < batch_id) \
+                    .agg(F.max("max_us")).first()[0]
+            batch = batch.withColumn("window_start", floor_time(F.col("event_time"), cfg.average_window))
+            if earlier is not None:
+                wm_us = earlier - delay_us
+                late = batch.where(F.unix_micros("window_start") + F.lit(width_us) <= F.lit(wm_us)).select(
+                    "partition", "offset", "sensor_id", "machine_id", "sensor_type", "event_time", "window_start",
+                    F.timestamp_micros(F.lit(wm_us)).alias("watermark"),
+                    ((F.lit(wm_us) - F.unix_micros("event_time")) / 1000).cast("long").alias("lateness_ms"))
+                _write_batch(late, table, batch_id)
+            _write_batch(batch.agg(F.max(F.unix_micros("event_time")).alias("max_us"))
+                         .where(F.col("max_us").isNotNull())
+                         .select(F.lit(batch_id).alias("batch_id"), "max_us"), marks, batch_id)
+
+        return self._start(readings, "late_readings", foreach=deliver)
+
     def stages(self) -> list[Callable[[], list[StreamingQuery]]]:
         return [
             lambda: [self.start_classify()],
