@@ -17,6 +17,9 @@ from plantwatch.operators import alerts as alert_ops
 from plantwatch.operators import averages as avg_ops
 from plantwatch.operators import health as health_ops
 from plantwatch.operators import ingest as ingest_ops
+from plantwatch.operators import report as report_ops
+from plantwatch.session import new_work_dir
+from plantwatch.sources import keyed_tables
 from plantwatch.sources import tables
 
 CFG = DEFAULT_CONFIG
@@ -126,3 +129,31 @@ def alert_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def health_lines(spark: SparkSession, folder: str) -> DataFrame:
     return health_scores(spark, folder).select(text.health_line().alias("line"))
+
+
+def machine_report(spark: SparkSession, folder: str) -> DataFrame:
+    return report_ops.machine_report(readings(spark, folder), CFG.average_window, CFG.alerts, CFG.health)
+
+
+def machine_status_upsert(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFrame:
+    """Health scores merged into the per-machine status table in time-ordered
+    batches (the last batch is delivered twice); returns the final table."""
+    scores = health_scores(spark, folder).cache()
+    us = F.unix_micros("window_start")
+    lo, hi = scores.select(F.min(us)).scalar(), scores.select(F.max(us)).scalar()
+    sliced = scores.withColumn("_b", F.least(F.floor((us - lo) * n_batches / (hi - lo + 1)),
+                                             F.lit(n_batches - 1)).cast("int"))
+    table = keyed_tables.machine_status_table(spark, new_work_dir(spark, "machine-status"))
+    for i in list(range(n_batches)) + [n_batches - 1]:
+        table.merge(sliced.where(F.col("_b") == i).drop("_b"), f"health-batch-{i}")
+    return table.read()
+
+
+def health_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Health scores stored in the date-partitioned history table; the job
+    runs twice over the same input, and the table holds each score once."""
+    table = keyed_tables.health_history_table(spark, new_work_dir(spark, "health-history"))
+    scores = health_scores(spark, folder)
+    table.merge(scores, "run-1")
+    table.merge(scores, "run-2")
+    return table.read().select("machine_id", "window_start", "window_end", "score", "status", "n_metrics", "date")

@@ -1,0 +1,126 @@
+"""Tables keyed by machine or sensor, updated by merging batches.
+
+Without a transactional table format, a keyed table is a series of Parquet
+snapshots: merging a batch writes a new snapshot, the union of the current
+rows and the batch folded per key, and records the batch id beside it.  A
+batch id already merged is skipped, so replaying a batch after a failure
+changes nothing; the fold is commutative, so batch order and size do not
+matter either.  Readers take the newest complete snapshot.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plantwatch.functions.timecols import utc_date
+from plantwatch.session import list_names, write_text
+
+
+class KeyedTable:
+    """A snapshot table folded by ``fold(current_and_partials) -> current``.
+
+    ``prepare`` turns a batch of input rows into partial state rows with the
+    table's columns; ``fold`` combines any number of state rows per key.
+    Each merge writes a fresh snapshot folder and a new ledger file naming it
+    and every batch merged so far; nothing is ever overwritten or removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame],
+                 fold: Callable[[DataFrame], DataFrame], partition_by: tuple = ()):
+        self.spark, self.path, self.prepare, self.fold = spark, path.rstrip("/"), prepare, fold
+        self.partition_by = list(partition_by)
+
+    def _ledger(self) -> dict:
+        names = sorted(n for n in list_names(self.spark, f"{self.path}/_ledger") if n.endswith(".json"))
+        if not names:
+            return {"version": 0, "snapshot": None, "batches": []}
+        text = self.spark.read.text(f"{self.path}/_ledger/{names[-1]}", wholetext=True).first()[0]
+        return json.loads(text)
+
+    def read(self) -> DataFrame | None:
+        ledger = self._ledger()
+        if ledger["snapshot"] is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/{ledger['snapshot']}")
+
+    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+        """Merge one batch; returns False when the batch id was merged before."""
+        ledger = self._ledger()
+        if batch_id in ledger["batches"]:
+            return False
+        partial = self.prepare(batch)
+        current = self.read()
+        combined = partial if current is None else current.unionByName(partial)
+        version = ledger["version"] + 1
+        snapshot = f"v={version:08d}-{uuid.uuid4().hex[:8]}"
+        writer = self.fold(combined).write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/{snapshot}")
+        entry = {"version": version, "snapshot": snapshot, "batches": ledger["batches"] + [batch_id]}
+        write_text(self.spark, f"{self.path}/_ledger/{version:08d}.json", json.dumps(entry))
+        return True
+
+
+def machine_status_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Current health per machine: its latest window's score, status and
+    metrics count, its first window and the number of windows merged."""
+
+    def prepare(scores: DataFrame) -> DataFrame:
+        return scores.groupBy("machine_id").agg(
+            F.max_by(F.struct("window_start", "score", "status", "n_metrics"), "window_start").alias("_l"),
+            F.min("window_start").alias("first_window_start"),
+            F.count(F.lit(1)).alias("n_windows"),
+        ).select("machine_id", "_l.window_start", "_l.score", "_l.status", "_l.n_metrics",
+                 "first_window_start", "n_windows")
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("machine_id").agg(
+            F.max_by(F.struct("window_start", "score", "status", "n_metrics"), "window_start").alias("_l"),
+            F.min("first_window_start").alias("first_window_start"),
+            F.sum("n_windows").alias("n_windows"),
+        ).select("machine_id", "_l.window_start", "_l.score", "_l.status", "_l.n_metrics",
+                 "first_window_start", F.col("n_windows").cast("long"))
+
+    return KeyedTable(spark, path, prepare, fold)
+
+
+def sensor_last_seen_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Per sensor: its latest reading (record time, then topic position) and count."""
+    order = F.struct("last_event_time", "_p", "_o")
+
+    def prepare(readings: DataFrame) -> DataFrame:
+        return readings.select(
+            "sensor_id", "machine_id", F.col("event_time").alias("last_event_time"),
+            F.col("reading_ts").alias("last_reading_ts"), F.col("value").alias("last_value"),
+            F.col("partition").alias("_p"), F.col("offset").alias("_o"), F.lit(1).cast("long").alias("n_readings"))
+
+    def fold(rows: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct("machine_id", "last_event_time", "last_reading_ts", "last_value", "_p", "_o"),
+                        order)
+        return rows.groupBy("sensor_id").agg(last.alias("_l"), F.sum("n_readings").alias("n_readings")).select(
+            "sensor_id", "_l.machine_id", "_l.last_event_time", "_l.last_reading_ts", "_l.last_value",
+            "_l._p", "_l._o", F.col("n_readings").cast("long"))
+
+    return KeyedTable(spark, path, prepare, fold)
+
+
+def health_history_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Health scores keyed by (machine, window), partitioned by UTC date.
+
+    Merging the same scores again replaces rather than repeats them.
+    """
+    cols = ["machine_id", "window_start", "window_end", "score", "status", "n_metrics"]
+
+    def prepare(scores: DataFrame) -> DataFrame:
+        return scores.select(*cols, utc_date(F.col("window_start")).alias("date"))
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["machine_id", "window_start"])
+
+    return KeyedTable(spark, path, prepare, fold, partition_by=("date",))

@@ -25,6 +25,7 @@ from plantwatch.functions.timecols import floor_time, interval_micros
 from plantwatch.operators import ingest, outputs
 from plantwatch.operators.averages import window_averages
 from plantwatch.operators.series import labels_text
+from plantwatch.session import path_exists
 from plantwatch.schemas import AVERAGE_COLUMNS, HEALTH_COLUMNS, READING_COLUMNS, REJECT_COLUMNS
 from plantwatch.sources import remote_write
 from plantwatch.streaming import alerts as stream_alerts
@@ -61,12 +62,6 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def read_batch_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop("batch")
 
