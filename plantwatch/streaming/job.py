@@ -17,6 +17,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plantwatch.config import DEFAULT_CONFIG, MonitoringConfig
@@ -31,6 +32,40 @@ from plantwatch.sources import remote_write
 from plantwatch.streaming import alerts as stream_alerts
 from plantwatch.streaming import pipeline
 
+CLASSIFIED_SCHEMA = T.StructType([
+    T.StructField("key", T.BinaryType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("payload", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("machine_id", T.StringType()),
+    T.StructField("sensor_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("reading_ts", T.TimestampNTZType()),
+])
+AVERAGES_SCHEMA = T.StructType([
+    T.StructField("machine_id", T.StringType()),
+    T.StructField("sensor_type", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("avg_value", T.DoubleType()),
+    T.StructField("n_readings", T.LongType()),
+    T.StructField("last_ts", T.TimestampNTZType()),
+])
+HEALTH_SCHEMA = T.StructType([
+    T.StructField("machine_id", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("score", T.DoubleType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("n_metrics", T.LongType()),
+    T.StructField("date", T.DateType()),
+])
+TABLE_SCHEMAS = {"classified": CLASSIFIED_SCHEMA, "averages": AVERAGES_SCHEMA, "health": HEALTH_SCHEMA}
+
 CLASSIFIED_COLUMNS = ["key", "partition", "offset", "event_time", "payload", "reason", "sensor_id", "machine_id",
                       "sensor_type", "value", "reading_ts"]
 
@@ -83,7 +118,7 @@ class MonitoringJob:
         return self._stream_table("classified", self._schema("classified"))
 
     def _schema(self, name: str):
-        return self.spark.read.parquet(self.paths.table(name)).schema
+        return TABLE_SCHEMAS[name]
 
     def readings_stream(self) -> DataFrame:
         cfg = self.opt.cfg

@@ -57,3 +57,45 @@ def test_stream_health_matches_batch(replayed, batch):
 
 def test_samples_delivered_once_per_average(replayed):
     assert replayed["samples"].count() == replayed["averages"].count()
+
+
+GOOD = ('{{"sensorId":"00000000-0000-0000-0001-000000000001","machineId":"00000000-0000-0000-0000-000000000001",'
+        '"type":"{t}","value":{v},"timestamp":"2025-01-01T03:00:{s:02d}"}}')
+
+
+def test_other_types_close_temperature_windows(spark, tmp_path):
+    """A temperature of 96 at 1 s, then only a pressure reading at 100 s:
+    the pressure reading must advance the watermark and close the window.
+    The readings are made up for the test."""
+    from datetime import datetime, timezone
+
+    from plantwatch.schemas import RAW_RECORD
+    from plantwatch.sources.topics import read_replay
+    from plantwatch.streaming.job import JobOptions, JobPaths, MonitoringJob, read_batch_table
+
+    t0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    rows = [
+        (None, GOOD.format(t="TEMPERATURE", v=96, s=1).encode(), "t", 0, 0, t0.replace(second=1), 0),
+        (None, GOOD.format(t="PRESSURE", v=40, s=40).encode(), "t", 0, 1, t0.replace(minute=1, second=40), 0),
+    ]
+    replay = str(tmp_path / "replay")
+    spark.createDataFrame(rows[:1], RAW_RECORD).write.parquet(f"{replay}/slice=0")
+    job = MonitoringJob(spark, lambda: read_replay(spark, replay), JobPaths(str(tmp_path / "job")),
+                        JobOptions(print_lines=False))
+    job.run_available()
+    spark.createDataFrame(rows[1:], RAW_RECORD).write.parquet(f"{replay}/slice=1")
+    job.run_available()
+    alerts_rows = read_batch_table(spark, str(tmp_path / "job/tables/alerts")).collect()
+    assert [(r.is_alert, r.avg_value) for r in alerts_rows] == [(True, 96.0)]
+
+
+def test_restarts_change_no_alert(spark, small_dir):
+    cols = ALERT_COLUMNS
+    one = streams.replay_into_job(spark, small_dir, n_slices=1)
+    many = streams.replay_into_job(spark, small_dir, n_slices=5)
+    from plantwatch.streaming.job import read_batch_table
+
+    a = read_batch_table(spark, one.table("alerts"))
+    b = read_batch_table(spark, many.table("alerts"))
+    # The single run sees the final watermark once, so it closes the same windows.
+    assert _rows(a, cols) == _rows(b, cols)
