@@ -6,7 +6,6 @@ import tempfile
 from collections import Counter
 from datetime import timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from plantwatch.operators import alert_topic, ingest, learning, outputs, series, throughput
@@ -15,10 +14,6 @@ from plantwatch.sources import keyed_tables, tables
 from plantwatch.sources.remote_write import SpoolTransport, decode_write_request, deliver_samples
 
 
-def _same_value(a, b):
-    return (math.isnan(a) and math.isnan(b)) or a == b
-
-
 def test_publish_round_trip(spark, odd_dir):
     readings = monitoring.readings(spark, odd_dir)
     records = outputs.publish_readings(readings).select(
