@@ -84,7 +84,7 @@ def _classifier() -> Pipeline:
         VectorAssembler(inputCols=SENSOR_FEATURES, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0,
-                           maxIter=200),
+                           maxIter=50, tol=1e-6),
     ])
 
 
