@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantwatch.session import new_work_dir
+from plantwatch.llm.tables import stored
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _CELLS = 4096
@@ -28,14 +28,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows, written once to the shared work folder and read from there."""
-    spark = df.sparkSession
-    path = f"{new_work_dir(spark, name)}/table"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _by_source(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of ``table``, which has one row per source; a null source matches itself."""
     table = table.withColumnRenamed("source", "_source")
@@ -110,7 +102,7 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 
 def with_taken(docs: DataFrame, plan: DataFrame, seed: int = 7) -> DataFrame:
     """Add ``source_size``, ``target`` and ``taken`` to rows with ``doc_id``, ``source`` and ``size``."""
-    plan = _stored(plan, "mixing-plan")
+    plan = stored(plan, "mixing-plan")
     plan = F.broadcast(plan) if plan.count() <= _SMALL else plan  # one row per source
     rank, size = _rank(seed), F.col("size")
     more = (F.when(rank < F.col("last_rank"), size)
@@ -131,7 +123,7 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share
     """
     own = F.struct(*docs.columns).alias("_row")
     rows = docs.select(own, "doc_id", "source", word_count(F.col("text")).alias("size"))
-    sizes = _stored(rows.select("doc_id", "source", "size"), "mixing-sizes")
+    sizes = stored(rows.select("doc_id", "source", "size"), "mixing-sizes")
     taken = with_taken(rows, mixing_plan(sizes, weights, share, epochs, seed), seed)
     times = F.ceil(F.try_divide("taken", "size")).cast("int")
     taken = taken.filter("taken > 0").withColumn("_turn", F.explode(F.sequence(F.lit(1), times)))
@@ -144,5 +136,5 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    sizes = _stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing-sizes")
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing-sizes")
     return with_taken(sizes, mixing_plan(sizes)).select("doc_id", "size", "source_size", "target", "taken")

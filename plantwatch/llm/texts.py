@@ -17,14 +17,14 @@ PIECE_BYTES = 1 << 20
 BASE, SECOND_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
 
-def pieces(table, column: str = "text", max_bytes: int = PIECE_BYTES) -> Iterator:
+def pieces(table, column: str = "text", max_bytes: int = PIECE_BYTES,
+           max_rows: int = 1 << 31) -> Iterator:
     """Consecutive slices whose texts hold about ``max_bytes`` together (one text at least)."""
-    sizes = pc.fill_null(pc.binary_length(table[column]), 0).to_numpy(zero_copy_only=False) \
-        if isinstance(table, pa.RecordBatch) else pc.fill_null(pc.binary_length(table[column]), 0).to_numpy()
+    sizes = np.asarray(pc.fill_null(pc.binary_length(table[column]), 0))
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
     while start < len(ends):
         taken = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, taken + max_bytes, "right")))
+        end = min(start + max_rows, max(start + 1, int(np.searchsorted(ends, taken + max_bytes, "right"))))
         yield table.slice(start, end - start)
         start = end
 

@@ -51,31 +51,34 @@ class _Windows:
         self.first = np.append(join(self.firsts, np.int64), seen)
 
 
-def _kept_texts(table: pa.Table, first: np.ndarray, gone: np.ndarray) -> pa.Array:
-    """Each text's remaining words, joined by single spaces."""
+def _kept_texts(table: pa.Table, first: np.ndarray, gone: np.ndarray, tidy: bool) -> pa.Array:
+    """Each text's remaining words, joined by single spaces unless all are left and ``tidy`` is false."""
     removed = np.add.reduceat(np.append(gone, False), first[:-1], dtype=np.int64) if len(first) > 1 else []
     out, row = [], 0
     for piece in T.pieces(table):
         data, offsets = T.utf8(piece["text"])
         raw = data.tobytes()
         for at, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-            words = raw[at:end].split()
-            if words and removed[row]:
-                words = compress(words, (~gone[first[row] : first[row + 1]]).tolist())
-            out.append(b" ".join(words))
+            cut = first[row + 1] > first[row] and removed[row]
+            if cut or tidy:
+                words = raw[at:end].split()
+                out.append(b" ".join(compress(words, (~gone[first[row] : first[row + 1]]).tolist()) if cut else words))
+            else:
+                out.append(raw[at:end])
             row += 1
     return pa.array(out, pa.binary()).cast(pa.string())
 
 
 def remove_repeated_windows(docs: DataFrame, width: int = 13, keep: tuple[str, ...] = (),
-                            chunk_bytes: int = 4 << 20) -> DataFrame:
+                            tidy: bool = True, chunk_bytes: int = 4 << 20) -> DataFrame:
     """Remove every word in a window that also starts in a document with a smaller ``doc_id``.
 
     Words are runs of bytes other than white space (0x20, 0x09 to 0x0D), and a
     window is ``width`` of them in one document.  Windows are judged on the
     input, so a chain of copies loses all but its first member.
 
-    Returns ``doc_id``, ``text`` (the words left, joined by single spaces),
+    Returns ``doc_id``, ``text`` (the words left, joined by single spaces; with
+    ``tidy`` false, a text that loses nothing keeps its white space),
     ``n_words`` before removal, ``n_removed`` and the columns named in ``keep``;
     other columns are ignored.  A null or empty text has no words and comes
     back empty.  Rows that share a ``doc_id`` count as one document and do not
@@ -128,7 +131,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = 13, keep: tuple[str, .
         gone = T.covered(found.start[hit], width, int(found.first[-1]))
         before = np.append(0, np.cumsum(gone))
         out = {name: found.table[name] for name in columns}
-        out["text"] = _kept_texts(found.table, found.first, gone)
+        out["text"] = _kept_texts(found.table, found.first, gone, tidy)
         out["n_words"] = pa.array(np.diff(found.first))
         out["n_removed"] = pa.array(before[found.first[1:]] - before[found.first[:-1]])
         return pa.table(out)
