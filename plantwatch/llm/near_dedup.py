@@ -30,7 +30,8 @@ REGISTERS, BANDS, BAND_SIZE = 128, 64, 7
 _LOG_BASE, _RATE = np.log(1.1), 20.0
 _TEXTS = 4096  # a text's number in its piece takes 12 bits, the name of a shingle 52
 _LOW, _HIGH = np.uint64(12), np.uint64(52)
-_BLOCK, _UNIT = 2_000_000, 500_000
+_BLOCK, _UNIT = 2_000_000, 100_000
+_CELLS = 1 << 20
 _random = np.random.default_rng(5)
 _SEEDS = _random.integers(1, 2**32, (REGISTERS, 2), dtype=np.uint32) | np.uint32(1)
 _CHOSEN = np.array([_random.permutation(REGISTERS)[:BAND_SIZE] for _ in range(BANDS)])
@@ -207,7 +208,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         root = np.concatenate([ids[a:b][linked_groups(sets[a:b], percent)] for a, b in zip(cuts[:-1], cuts[1:])])
         return pa.table({"node": ids, "other": root}).filter(pa.array(ids != root))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("class_id"), "text").join(placed, "class_id")
+    # Few texts are near others.  A table of at most _CELLS hash cells, whatever the corpus, keeps
+    # most of the rest out of the shuffle; the join then picks exactly the wanted ones.
+    cell = F.pmod(F.xxhash64("class_id"), F.lit(_CELLS)).cast("int").alias("cell")
+    texts = docs.select(F.col("doc_id").cast("long").alias("class_id"), "text").withColumn("cell", cell)
+    texts = texts.join(F.broadcast(near.select(cell).distinct()), "cell", "left_semi").drop("cell")
+    texts = texts.join(placed, "class_id")
     sets = texts.select("text", "name_a", "unit", "area", "class_id").mapInArrow(
         read_sets, "unit long, area long, class_id long, shingles binary")
     links = sets.groupBy("unit").applyInArrow(link, "node long, other long")
