@@ -32,6 +32,8 @@ PERIOD = 133
 COVER = (0, 1, 6, 22, 33, 40, 50, 59, 63, 88, 119, 131)
 _BLOCKS, _TEXTS, _STRINGS = 0, 1, 2
 _PARCEL = "kind int, " + K.PARCEL
+#: A bucket of strings implies the high bits of their names, so seven bytes tell them apart.
+_NAME = np.dtype((np.uint8, 7))
 _COPY = np.dtype([("key", "<u8"), ("own", "?")])
 
 
@@ -126,7 +128,8 @@ def _named(table: pa.Table) -> pa.Table:
         sent = K.parcel_table(0, chunk[hit][order].astype(np.int64), found[order])
         bucket = pa.array(np.full(len(sent), table["bucket"][0].as_py(), np.int32))
         return _with_kind(kind, pa.table({"bucket": bucket, "chunk": sent["bucket"], "body": sent["body"]}))
-    names, row = K.bodies(table, np.uint64)
+    short, row = K.bodies(table, _NAME)
+    names = np.pad(short, ((0, 0), (0, 1))).view("<u8").ravel()
     ordered = np.sort(names)
     hit = K.member(names, ordered[1:][ordered[1:] == ordered[:-1]])
     ends = np.searchsorted(row, np.arange(len(table) + 1))
@@ -168,7 +171,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, keep: tuple[str,
         _, found = _Chunk(table, length).strings(answer, n_blocks)
         names = np.unique(np.concatenate([names for _, names in found]))
         return _with_kind(_STRINGS, K.parcel_table(
-            table["chunk"][0].as_py(), K.bucket_of(names, n_strings).astype(np.int64), names))
+            table["chunk"][0].as_py(), K.bucket_of(names, n_strings).astype(np.int64),
+            names.view(np.uint8).reshape(-1, 8)[:, :7]))
 
     def remove(table: pa.Table, answer: pa.Table) -> pa.Table:
         flags = answer.filter(pa.array(answer["kind"].to_numpy() == _STRINGS)).sort_by("bucket")
