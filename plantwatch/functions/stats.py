@@ -14,13 +14,13 @@ def exact_mean(value: Column) -> Column:
     Values are summed as decimals of their shortest decimal text, so the sum
     is exact and the same for every partitioning, retry or micro-batch split
     (a double sum changes in the last digit with the order of addition).
-    Values a decimal cannot hold (infinities, magnitudes beyond 1e20) fall
-    back to the double mean.
+    Where a decimal cannot hold a value or the sum (infinities, sums beyond
+    1e20), the result is the double mean.
     """
     dec = value.try_cast(EXACT)
-    exact = (F.sum(dec) / F.count(dec)).cast("double")
+    exact = (F.try_sum(dec) / F.count(dec)).cast("double")
     return (
         F.when(F.count_if(F.isnan(value)) > 0, F.lit(float("nan")))
-        .when(F.count(dec) == F.count(value), exact)
+        .when((F.count(dec) == F.count(value)) & exact.isNotNull(), exact)
         .otherwise(F.avg(value))
     )

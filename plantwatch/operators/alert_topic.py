@@ -19,7 +19,10 @@ COPY_KEYS = ["machine_id", "sensor_id", "sensor_type", "temperature_value", "is_
 def parse_alert_records(records: DataFrame) -> DataFrame:
     """Every alert record with its typed fields and ``readable`` (true when the
     value is one JSON object with exactly the six alert fields, well typed)."""
-    obj = F.try_parse_json(F.make_valid_utf8(F.col("value").cast("string"))).try_cast("map<string,variant>")
+    raw = F.col("value").cast("string")
+    # The fields are flat, so a value without its strings is one pair of braces and nothing else.
+    flat = F.regexp_replace(raw, r'"(\\.|[^"\\])*+"', "").rlike(r"\A\s*\{[^{}]*\}\s*\z")
+    obj = F.when(F.is_valid_utf8(raw) & flat, F.try_parse_json(raw)).try_cast("map<string,variant>")
     staged = records.withColumn("_o", obj).select(
         "*", *[F.element_at(F.col("_o"), F.lit(f)).alias(f"_{f}") for f in ALERT_FIELDS])
 

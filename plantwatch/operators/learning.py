@@ -84,7 +84,7 @@ def _classifier() -> Pipeline:
         VectorAssembler(inputCols=SENSOR_FEATURES, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0,
-                           maxIter=50, tol=1e-6),
+                           maxIter=200, tol=1e-6),
     ])
 
 
@@ -168,10 +168,17 @@ def temperature_forecast(averages: DataFrame, sensor_type: str = "TEMPERATURE",
     asm = VectorAssembler(inputCols=["d12", "d13", "dmean"], outputCol="features")
     if train.isEmpty():
         return test.select("machine_id", "window_start", "actual", F.col("lag1").alias("forecast"))
-    model = LinearRegression(featuresCol="features", labelCol="target", regParam=0.01).fit(asm.transform(train))
-    fit = model.transform(asm.transform(train)).agg(
-        F.avg(F.abs(F.col("target") - F.col("prediction"))).alias("m"), F.avg(F.abs("target")).alias("p")).first()
-    use_model = fit["m"] is not None and fit["m"] < fit["p"]
+    # The last stretch of training time is not fitted: it decides whether the model beats repeating lag1.
+    is_late = F.unix_micros("window_start") >= cutoff - F.lit(interval_micros(holdout))
+    fitted, late = train.where(~is_late), train.where(is_late)
+    if fitted.isEmpty():
+        return test.select("machine_id", "window_start", "actual", F.col("lag1").alias("forecast"))
+    model = LinearRegression(featuresCol="features", labelCol="target", regParam=0.01).fit(asm.transform(fitted))
+    error = F.abs(F.col("target") - F.col("prediction"))
+    gain = F.abs("target") - error
+    trial = model.transform(asm.transform(late)).agg(
+        F.avg(gain).alias("gain"), (F.stddev(gain) / F.sqrt(F.count("*"))).alias("noise")).first()
+    use_model = trial["gain"] is not None and trial["gain"] > 2 * (trial["noise"] or 0)
     pred = model.transform(asm.transform(test))
     forecast = (F.col("lag1") + F.col("prediction")) if use_model else F.col("lag1")
     return pred.select("machine_id", "window_start", "actual", forecast.alias("forecast"))
@@ -234,6 +241,8 @@ def machine_profile_clusters(readings: DataFrame, k: int = 5, seed: int = 7, max
         assigned = step.select("machine_id", *cols, F.col("_new").alias("cluster")).cache()
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"clusters still change after {max_refine} steps")
     cents = centroids(assigned)
     final = nearest(assigned, cents)
     # Number the non-empty clusters 0..n-1 (the k ids are known on the driver).

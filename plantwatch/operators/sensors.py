@@ -9,6 +9,8 @@ summaries whose number grows with time covered, not with row count.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -254,8 +256,7 @@ def stuck_sensors(readings: DataFrame, min_run: int = 20, cell: str = "10 second
     ).select("sensor_id", "run_start", "run_end", "run_length", "value")
 
 
-def sensor_baseline_clipped(readings: DataFrame, sigmas: float = 3.0, min_values: int = 3,
-                            max_rounds: int = 1000) -> DataFrame:
+def sensor_baseline_clipped(readings: DataFrame, sigmas: float = 3.0, min_values: int = 3) -> DataFrame:
     """Per-sensor mean and spread after repeated ``sigmas``-sigma clipping.
 
     A value survives while it lies within ``sigmas`` deviations of every
@@ -285,7 +286,7 @@ def sensor_baseline_clipped(readings: DataFrame, sigmas: float = 3.0, min_values
         return ss.select("sensor_id", "_m", "_n",
                          F.when(F.col("_n") > 1, F.sqrt(F.col("_ss") / (F.col("_n") - 1))).alias("_s"))
 
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):  # ends, as every further round drops a value
         active = state.where(~F.col("_done"))
         st = kept_stats(active)
         # Survivors of this round's cut, to see whether it dropped anything.

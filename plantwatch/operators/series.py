@@ -120,11 +120,16 @@ def machine_trends(aligned: DataFrame) -> DataFrame:
     )
 
 
-def recent_machine_trends(trends: DataFrame, samples: DataFrame, metric_name: str = "sensor_stats",
-                          range_ms: int = 30 * 60_000, step_ms: int = 60_000) -> DataFrame:
-    """Trend rows of the last ``range_ms`` before the latest stored sample."""
+def recent_machine_trends(samples: DataFrame, metric_name: str = "sensor_stats", range_ms: int = 30 * 60_000,
+                          step_ms: int = 60_000, lookback_ms: int = 300_000) -> DataFrame:
+    """Trend rows of the last ``range_ms`` before the latest stored sample.
+
+    Only samples that these steps can see are aligned.
+    """
     end = samples.where(F.col("metric") == metric_name).select(
         (F.floor(F.max("ts_ms") / F.lit(step_ms)) * F.lit(step_ms)).cast("long")).scalar()
+    seen = samples.where(F.col("ts_ms") > end - F.lit(range_ms + lookback_ms))
+    trends = machine_trends(aligned_series(seen, metric_name, step_ms, lookback_ms))
     return trends.where((F.col("t_ms") >= end - F.lit(range_ms)) & (F.col("t_ms") <= end))
 
 

@@ -169,8 +169,7 @@ def machine_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_machine_trends(spark: SparkSession, folder: str) -> DataFrame:
-    return series.recent_machine_trends(machine_trends(spark, folder), tables.series_samples(spark, folder),
-                                        CFG.metric_name, 30 * 60_000, 60_000)
+    return series.recent_machine_trends(tables.series_samples(spark, folder), CFG.metric_name)
 
 
 def sample_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from plantwatch.functions.timecols import floor_time, interval_micros
 from plantwatch.operators import ingest, outputs
 from plantwatch.operators.averages import window_averages
 from plantwatch.operators.series import labels_text
-from plantwatch.session import path_exists
+from plantwatch.session import make_folder, path_exists
 from plantwatch.schemas import AVERAGE_COLUMNS, HEALTH_COLUMNS, READING_COLUMNS, REJECT_COLUMNS
 from plantwatch.sources import remote_write
 from plantwatch.streaming import alerts as stream_alerts
@@ -97,6 +97,15 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
 
 
+def _print_lines(lines: DataFrame) -> None:
+    """Print each line where its task runs, to the executor's standard output."""
+    def write(rows):
+        for row in rows:
+            print(row.line, flush=True)
+
+    lines.foreachPartition(write)
+
+
 def read_batch_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop("batch")
 
@@ -165,14 +174,15 @@ class MonitoringJob:
         table, opt = self.paths.table("alerts"), self.opt
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.orderBy("machine_id", "window_start").persist()
+            # One task per machine keeps its alerts in window order on the topic.
+            batch = batch.repartition("machine_id").sortWithinPartitions("machine_id", "window_start").persist()
             if opt.alert_servers:
                 from plantwatch.sources.kafka import with_window_header, write_records
                 write_records(with_window_header(outputs.alert_topic_records(batch)), opt.alert_servers,
                               opt.cfg.alert_topic)
             _write_batch(batch, table, batch_id)
             if opt.print_lines:
-                batch.select(text.alert_line().alias("line")).show(1 << 30, truncate=False)
+                _print_lines(batch.select(text.alert_line().alias("line")))
             batch.unpersist()
 
         return self._start(al, "alerts", foreach=deliver)
@@ -200,7 +210,7 @@ class MonitoringJob:
             def deliver(batch: DataFrame, batch_id: int, target=target, show=show) -> None:
                 _write_batch(batch, target, batch_id)
                 if show:
-                    batch.select("line").show(1 << 30, truncate=False)
+                    _print_lines(batch.select("line"))
 
             out.append(self._start(lines, f"lines_{kind}", foreach=deliver))
         return out
@@ -255,14 +265,14 @@ class MonitoringJob:
         ]
 
     def start(self) -> list[StreamingQuery]:
-        """Start every query for continuous running (the first stage must have
-        written its table once before later stages can read it)."""
-        handles = []
-        for stage in self.stages():
-            handles.extend(stage())
-            for h in handles:
-                h.processAllAvailable()
-        return handles
+        """Start every query for continuous running and return at once.
+
+        Later queries read the tables of earlier ones, so these exist, empty,
+        before anything starts.
+        """
+        for name in TABLE_SCHEMAS:
+            make_folder(self.spark, self.paths.table(name))
+        return [query for stage in self.stages() for query in stage()]
 
     def run_available(self, stages: int | None = None, extra=None) -> None:
         """Process everything the source holds now, stage after stage, and stop.
