@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.config import SENSOR_TYPES
+from plantwatch.functions.stats import exact_mean
 from plantwatch.functions.validation import UUID_PATTERN
 
 ALERT_FIELDS = ("machineId", "sensorId", "type", "temperatureValue", "isAlertState", "message")
@@ -108,3 +109,32 @@ def alert_counts_by_machine(records: DataFrame) -> DataFrame:
         F.count_if(own & ~F.col("is_alert")).alias("n_closes"),
         F.max(F.when(own & F.col("is_alert"), F.col("temperature_value"))).alias("max_temperature"),
     )
+
+
+def alert_followup(deduped: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Per alerted sensor: its opens, and the first verdict at or after the last of them."""
+    opens = deduped.where("is_alert").groupBy(F.lower("sensor_id").alias("sensor_id")).agg(
+        F.count(F.lit(1)).alias("n_opens"), F.max("emitted_at").alias("last_open_at"))
+    verdicts = inspections.where(F.col("faulty").isNotNull()).select(
+        F.lower("sensor_id").alias("sensor_id"), F.struct("inspected_at", "inspection_id", "faulty").alias("_v"))
+    later = F.when(F.col("_v.inspected_at") >= F.col("last_open_at"), F.col("_v"))
+    return opens.join(verdicts, "sensor_id", "left").groupBy("sensor_id", "n_opens", "last_open_at").agg(
+        F.min(later).alias("_v")).select(
+            "sensor_id", "n_opens", "last_open_at", "_v.inspection_id", "_v.inspected_at", "_v.faulty")
+
+
+def alert_lag_report(records: DataFrame, appends: DataFrame) -> DataFrame:
+    """Per machine: seconds from the close of an alert's window to its arrival on the topic.
+
+    A record's timestamp is the last millisecond of its window.  Of several
+    log entries for a record the earliest counts.
+    """
+    place = ["partition", "offset"]
+    logged = appends.join(records.select("topic", *place), ["topic", *place], "left_semi") \
+        .groupBy(*place).agg(F.min("appended_at").alias("_at"))
+    lag = (F.unix_micros("_at") - F.unix_micros("emitted_at") - 1000) / F.lit(1e6)
+    return alert_topic_dedup(alert_topic_parse(records)).join(logged, place, "left").withColumn("_lag", lag) \
+        .groupBy("machine_id").agg(
+            F.count(F.lit(1)).alias("n_alerts"), F.count_if(F.col("_at").isNull()).alias("n_unlogged"),
+            F.min("_lag").alias("min_lag_s"), exact_mean(F.col("_lag")).alias("avg_lag_s"),
+            F.max("_lag").alias("max_lag_s"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from plantwatch.config import HealthRules
 from plantwatch.functions import rules
-from plantwatch.functions.timecols import add_micros, floor_time, interval_micros
+from plantwatch.functions.stats import exact_mean
+from plantwatch.functions.timecols import add_micros, floor_time, interval_micros, utc_date
 from plantwatch.schemas import HEALTH_COLUMNS
 
 
@@ -78,13 +79,38 @@ def worst_machines(scores: DataFrame, k: int = 10) -> DataFrame:
 
 
 def machine_health_rank(scores: DataFrame) -> DataFrame:
-    """Rank within each health window, worst first; ties share a rank."""
-    w = Window.partitionBy("window_start").orderBy(F.col("score").asc())
-    return scores.select(
-        "machine_id", "window_start", "score",
-        F.rank().over(w).cast("int").alias("rank"),
-        F.count(F.lit(1)).over(Window.partitionBy("window_start")).alias("n_in_window"),
+    """Rank within each health window, worst first; ties share a rank.
+
+    Machines are counted per window and score, so only the distinct scores of
+    a window are ordered, however large the fleet is.
+    """
+    window = Window.partitionBy("window_start")
+    below = window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = scores.groupBy("window_start", "score").agg(F.count(F.lit(1)).alias("_n")).select(
+        "window_start", "score",
+        (F.coalesce(F.sum("_n").over(below), F.lit(0)) + 1).cast("int").alias("rank"),
+        F.sum("_n").over(window).alias("n_in_window"),
+    )
+    return scores.join(ranks, ["window_start", "score"]).select(
+        "machine_id", "window_start", "score", "rank", "n_in_window")
+
+
+def health_daily_report(log: DataFrame, bad_below: float = 60.0) -> DataFrame:
+    """Each machine's scores per UTC day, beside its previous day with any.
+
+    Of the versions of a window the last written counts (ties: the lowest
+    score); NaN scores are ignored.
+    """
+    newest = F.min(F.struct((-F.unix_micros("written_at")).alias("age"), "score"))["score"]
+    windows = log.where(~F.isnan("score")).groupBy("machine_id", "window_start").agg(newest.alias("score"))
+    days = windows.groupBy("machine_id", utc_date(F.col("window_start")).alias("date")).agg(
+        F.count(F.lit(1)).alias("n_windows"),
+        exact_mean(F.col("score")).alias("avg_score"),
+        F.min("score").alias("min_score"),
+        F.count_if(F.col("score") < bad_below).alias("n_bad"),
     )
+    by_day = Window.partitionBy("machine_id").orderBy("date")
+    return days.withColumn("prev_avg_score", F.lag("avg_score").over(by_day))
 
 
 def health_status_transitions(scores: DataFrame) -> DataFrame:

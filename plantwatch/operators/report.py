@@ -2,8 +2,8 @@
 
 Everything comes from a single windowed aggregate of the readings (which
 also keeps each group's distinct sensors, a set bounded by the sensors on one
-machine), so the readings are parsed and shuffled once; alerts and health
-scores are derived from that aggregate.
+machine).  It is checkpointed, so the readings are parsed and shuffled once;
+alerts, health scores and sensor counts are derived from it.
 """
 
 from __future__ import annotations
@@ -27,14 +27,16 @@ def machine_report(readings: DataFrame, width: str = "10 seconds", rules: AlertR
         F.count(F.lit(1)).alias("n_readings"),
         F.max("reading_ts").alias("last_ts"),
         F.collect_set("sensor_id").alias("_sensors"),
-    ).select("*", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).drop("w")
+    ).select("*", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")) \
+        .drop("w").checkpoint()
 
     per_machine = groups.groupBy("machine_id").agg(
         F.sum("n_readings").alias("n_readings"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_sensors")))).cast("long").alias("n_sensors"),
         F.count(F.lit(1)).alias("n_averages"),
         F.count_if(F.size("_sensors") >= 2).alias("n_pooled"),
     )
+    sensors = groups.select("machine_id", F.explode("_sensors").alias("_sensor")).distinct() \
+        .groupBy("machine_id").agg(F.count(F.lit(1)).alias("n_sensors"))
     al = alert_ops.threshold_alerts(groups, rules)
     alert_stats = al.groupBy("machine_id").agg(
         F.count_if("is_alert").alias("n_alert_opens"),
@@ -46,7 +48,7 @@ def machine_report(readings: DataFrame, width: str = "10 seconds", rules: AlertR
         F.avg("score").alias("avg_score"),
         F.min_by("status", F.struct("score", "window_start")).alias("worst_status"),
     )
-    return per_machine.join(alert_stats, "machine_id", "left").join(score_stats, "machine_id", "left").select(
+    return per_machine.join(sensors, "machine_id").join(alert_stats, "machine_id", "left").join(score_stats, "machine_id", "left").select(
         "machine_id", F.col("n_readings").cast("long"), "n_sensors", "n_averages", "n_pooled",
         F.coalesce("n_alert_opens", F.lit(0)).cast("long").alias("n_alert_opens"),
         F.coalesce("alert_open_at_end", F.lit(False)).alias("alert_open_at_end"),

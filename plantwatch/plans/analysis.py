@@ -7,9 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantwatch.config import DEFAULT_CONFIG
-from plantwatch.operators import alert_topic, ingest, outputs, registry, sensors, series, throughput
+from plantwatch.operators import alert_topic, health, ingest, outputs, registry, sensors, series, throughput
 from plantwatch.plans.monitoring import readings, threshold_alerts, window_averages
-from plantwatch.sources import tables
+from plantwatch.session import new_work_dir
+from plantwatch.sources import stores, tables
 
 CFG = DEFAULT_CONFIG
 
@@ -146,10 +147,34 @@ def alert_counts_by_machine(spark: SparkSession, folder: str) -> DataFrame:
     return alert_topic.alert_counts_by_machine(tables.alert_records(spark, folder))
 
 
+def alert_followup(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether inspections confirm the sensors that raised alerts."""
+    return alert_topic.alert_followup(alert_topic_dedup(spark, folder), tables.inspections(spark, folder))
+
+
+def alert_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How long alerts take from their window's close to the topic, per machine."""
+    return alert_topic.alert_lag_report(tables.alert_records(spark, folder), tables.alert_appends(spark, folder))
+
+
 def alert_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     return outputs.alert_topic_records(threshold_alerts(spark, folder))
 
 
+# --- health history -------------------------------------------------------
+
+def health_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines' health per day beside the day before, to find those that wear out."""
+    return health.health_daily_report(tables.health_log(spark, folder))
+
+
+def health_history_compaction(spark: SparkSession, folder: str, files_per_date: int = 4) -> DataFrame:
+    """Store the logged history as appends leave it, then rewrite it to one file per date."""
+    root = new_work_dir(spark, "health-log")
+    stores.store_history(tables.health_log(spark, folder).repartition(files_per_date), root)
+    return stores.compact_history(spark, root)
+
+
 # --- metric samples -------------------------------------------------------
 
 def metric_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,3 +219,10 @@ def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_series(spark: SparkSession, folder: str) -> DataFrame:
     return series.stale_series(tables.series_samples(spark, folder), CFG.metric_name, 300_000)
+
+
+def sample_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the exported samples into the store by metric and hour; returns what each hour holds."""
+    path = new_work_dir(spark, "samples")
+    stores.load_samples(sample_dedup(spark, folder), path)
+    return stores.stored_hours(stores.read_samples(spark, path))

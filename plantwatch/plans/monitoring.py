@@ -91,6 +91,11 @@ def temperature_averages(spark: SparkSession, folder: str) -> DataFrame:
     return alert_ops.alerted_averages(window_averages(spark, folder), CFG.alerts)
 
 
+def alert_threshold_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert rules at thresholds from 85 to 105 degrees, to choose the setting before changing it."""
+    return alert_ops.threshold_backtest(window_averages(spark, folder), range(85, 106), CFG.alerts)
+
+
 def open_alerts_at_end(spark: SparkSession, folder: str) -> DataFrame:
     return alert_ops.open_alerts_at_end(threshold_alerts(spark, folder))
 

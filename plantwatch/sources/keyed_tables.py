@@ -25,7 +25,8 @@ class KeyedTable:
     """A snapshot table folded by ``fold(current_and_partials) -> current``.
 
     ``prepare`` turns a batch of input rows into partial state rows with the
-    table's columns; ``fold`` combines any number of state rows per key.
+    table's columns; ``fold`` combines any number of state rows per key, and
+    finds 1 in ``_fresh`` for those of the batch, 0 for the stored ones.
     Each merge writes a fresh snapshot folder and a new ledger file naming it
     and every batch merged so far; nothing is ever overwritten or removed.
     """
@@ -55,7 +56,9 @@ class KeyedTable:
             return False
         partial = self.prepare(batch)
         current = self.read()
-        combined = partial if current is None else current.unionByName(partial)
+        combined = partial.withColumn("_fresh", F.lit(1))
+        if current is not None:
+            combined = current.withColumn("_fresh", F.lit(0)).unionByName(combined)
         version = ledger["version"] + 1
         snapshot = f"v={version:08d}-{uuid.uuid4().hex[:8]}"
         writer = self.fold(combined).write.mode("errorifexists")
@@ -113,7 +116,7 @@ def sensor_last_seen_table(spark: SparkSession, path: str) -> KeyedTable:
 def health_history_table(spark: SparkSession, path: str) -> KeyedTable:
     """Health scores keyed by (machine, window), partitioned by UTC date.
 
-    Merging the same scores again replaces rather than repeats them.
+    A merged score replaces the stored one of its window.
     """
     cols = ["machine_id", "window_start", "window_end", "score", "status", "n_metrics"]
 
@@ -121,6 +124,9 @@ def health_history_table(spark: SparkSession, path: str) -> KeyedTable:
         return scores.select(*cols, utc_date(F.col("window_start")).alias("date"))
 
     def fold(rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates(["machine_id", "window_start"])
+        others = ["window_end", "score", "status", "n_metrics", "date"]
+        return rows.groupBy("machine_id", "window_start").agg(
+            F.max(F.struct("_fresh", *others)).alias("_l")).select(
+                "machine_id", "window_start", *[F.col(f"_l.{c}").alias(c) for c in others])
 
     return KeyedTable(spark, path, prepare, fold, partition_by=("date",))

@@ -16,6 +16,8 @@ _COLUMNS = {
     "sensor_registry": ["sensor_id", "machine_id", "sensor_type", "registered_at"],
     "series_samples": ["metric", "labels", "value", "ts_ms"],
     "inspections": ["inspection_id", "sensor_id", "machine_id", "inspected_at", "faulty", "note"],
+    "alert_appends": ["topic", "partition", "offset", "appended_at"],
+    "health_log": ["machine_id", "window_start", "score", "status", "n_metrics", "written_at"],
     "events": ["event_id", "ts", "user_id", "event_type", "value", "props"],
 }
 
@@ -68,5 +70,15 @@ def inspections(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "inspections")
 
 
+def alert_appends(spark: SparkSession, folder: str) -> DataFrame:
+    """When the brokers logged each record of the alert topic."""
+    return read_table(spark, folder, "alert_appends")
+
+
+def health_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Health scores as earlier runs appended them."""
+    return read_table(spark, folder, "health_log")
+
+
 def events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "events")
