@@ -75,23 +75,16 @@ def reporting_gaps(readings: DataFrame, gap: str = "60 seconds") -> DataFrame:
 
 
 def type_value_profile(readings: DataFrame) -> DataFrame:
-    """Counts, range, mean and sample spread of values per sensor type."""
-    per_sensor = readings.groupBy("sensor_type", "sensor_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.isnan("value")).alias("n_nan"),
-        F.min(_finite()).alias("mn"), F.max(_finite()).alias("mx"),
-        F.count(_finite()).alias("k"), F.sum(_finite()).alias("s"),
-    )
-    # Sample spread needs all values, so it comes from the readings directly;
-    # the per-sensor pass keeps the distinct-sensor count a cheap second step.
-    spread = readings.groupBy("sensor_type").agg(F.stddev_samp(_finite()).alias("stddev_value"))
-    return per_sensor.groupBy("sensor_type").agg(
-        F.sum("n").alias("n_readings"), F.sum("n_nan").alias("n_nan"),
-        F.count(F.lit(1)).alias("n_sensors"),
-        F.min("mn").alias("min_value"), F.max("mx").alias("max_value"),
-        (F.sum("s") / F.sum("k")).alias("avg_value"),
-    ).join(spread, "sensor_type").select(
-        "sensor_type", F.col("n_readings").cast("long"), F.col("n_nan").cast("long"), "n_sensors",
-        "min_value", "max_value", "avg_value", "stddev_value")
+    """Counts, range, mean and sample spread of values per sensor type.
+
+    One pass: Spark combines the readings per (type, sensor) before the
+    shuffle, so the distinct count needs no second read.
+    """
+    return readings.groupBy("sensor_type").agg(
+        F.count(F.lit(1)).alias("n_readings"), F.count_if(F.isnan("value")).alias("n_nan"),
+        F.count_distinct("sensor_id").alias("n_sensors"),
+        F.min(_finite()).alias("min_value"), F.max(_finite()).alias("max_value"),
+        F.avg(_finite()).alias("avg_value"), F.stddev_samp(_finite()).alias("stddev_value"))
 
 
 def value_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -113,15 +106,21 @@ def approx_active_sensors(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def spike_readings(readings: DataFrame, z_limit: float = 4.0, min_values: int = 10) -> DataFrame:
-    """Readings more than ``z_limit`` sample deviations from their sensor's mean."""
-    stats = readings.where(~F.isnan("value")).groupBy("sensor_id").agg(
+    """Readings more than ``z_limit`` sample deviations from their sensor's mean.
+
+    The values are needed twice, so they are stored once (in
+    ``spark.checkpoint.dir``) and not parsed again.
+    """
+    values = readings.where(~F.isnan("value")).select(
+        "partition", "offset", "sensor_id", "event_time", "value").checkpoint()
+    stats = values.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("_n"), F.avg("value").alias("sensor_mean"),
         F.stddev_samp("value").alias("sensor_stddev"))
-    stats = stats.where((F.col("_n") >= min_values) & (F.col("sensor_stddev") > 0))
-    j = readings.where(~F.isnan("value")).join(stats, "sensor_id")
-    return j.where(F.abs(F.col("value") - F.col("sensor_mean")) > F.lit(z_limit) * F.col("sensor_stddev")).select(
+    stats = stats.where((F.col("_n") >= min_values) & (F.col("sensor_stddev") > 0)).drop("_n")
+    distance = F.col("value") - F.col("sensor_mean")
+    return values.join(stats, "sensor_id").where(F.abs(distance) > F.lit(z_limit) * F.col("sensor_stddev")).select(
         "partition", "offset", "sensor_id", "event_time", "value", "sensor_mean", "sensor_stddev",
-        ((F.col("value") - F.col("sensor_mean")) / F.col("sensor_stddev")).alias("z"))
+        (distance / F.col("sensor_stddev")).alias("z"))
 
 
 def sensor_drift(readings: DataFrame) -> DataFrame:
@@ -130,18 +129,15 @@ def sensor_drift(readings: DataFrame) -> DataFrame:
     covar_samp / var_samp are merged with numerically stable updates, so the
     aggregate is partial/final and needs no per-sensor row buffer.
     """
-    r = readings.where(~F.isnan("value")).withColumn("_x", F.unix_micros("event_time") / F.lit(60.0 * MICROS))
-    per = r.groupBy("sensor_id").agg(
+    minutes = F.unix_micros("event_time") / F.lit(60.0 * MICROS)
+    by_type = [F.struct((-F.count_if(F.col("sensor_type") == t)).alias("n"), F.lit(t).alias("type")) for t in SENSOR_TYPES]
+    return readings.where(~F.isnan("value")).groupBy("sensor_id").agg(
+        F.array_min(F.array(*by_type))["type"].alias("sensor_type"),
         F.count(F.lit(1)).alias("n_readings"),
-        F.covar_samp("_x", "value").alias("_cov"),
-        F.var_samp("_x").alias("_var"),
-    ).where((F.col("n_readings") >= 3) & (F.col("_var") > 0))
-    types = r.groupBy("sensor_id", "sensor_type").agg(F.count(F.lit(1)).alias("_c")) \
-        .groupBy("sensor_id").agg(F.min(F.struct((-F.col("_c")).alias("c"), F.col("sensor_type").alias("t")))
-                                  .alias("_m"))
-    return per.join(types, "sensor_id").select(
-        "sensor_id", F.col("_m.t").alias("sensor_type"), "n_readings",
-        (F.col("_cov") / F.col("_var")).alias("slope_per_min"))
+        F.covar_samp(minutes, "value").alias("_cov"),
+        F.var_samp(minutes).alias("_var"),
+    ).where((F.col("n_readings") >= 3) & (F.col("_var") > 0)).select(
+        "sensor_id", "sensor_type", "n_readings", (F.col("_cov") / F.col("_var")).alias("slope_per_min"))
 
 
 def type_correlation(averages: DataFrame) -> DataFrame:
@@ -208,8 +204,6 @@ def inspection_context(inspections: DataFrame, readings: DataFrame) -> DataFrame
              "n_distinct_values", "last_event_time")
 
 
-
-
 def stuck_sensors(readings: DataFrame, min_run: int = 20, cell: str = "10 seconds") -> DataFrame:
     """Runs of at least ``min_run`` consecutive identical non-NaN values.
 

@@ -101,8 +101,7 @@ def open_alerts_at_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    averages = window_averages(spark, folder)
-    return alert_ops.alert_episodes(alert_ops.threshold_alerts(averages, CFG.alerts), averages, CFG.alerts)
+    return alert_ops.alert_episodes(window_averages(spark, folder), CFG.alerts)
 
 
 def raw_threshold_crossings(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,10 +101,12 @@ def test_a_merged_score_replaces_the_stored_one(spark, tmp_path):
 # --- alerts ---------------------------------------------------------------------
 
 def test_episodes_pair_each_open_with_the_next_close(spark):
-    rows = [("a", 0, 96), ("a", 10, 99), ("a", 20, NAN), ("a", 30, 95), ("a", 40, 97), ("b", 0, 90)]
+    rows = [("a", 0, 96), ("a", 10, 99), ("a", 20, NAN), ("a", 30, 95), ("a", 40, 97), ("b", 0, 90),
+            ("c", 0, NAN), ("c", 10, 90), ("c", 20, 96), ("c", 30, 80), ("c", 40, NAN), ("c", 50, 99), ("c", 60, NAN)]
     avg = averages_df(spark, rows)
-    assert rows_of(alerts.alert_episodes(alerts.threshold_alerts(avg), avg)) == [
-        ("a", 0, 30, 30, 99.0, 3), ("a", 40, None, None, 97.0, 1)]
+    assert rows_of(alerts.alert_episodes(avg)) == [
+        ("a", 0, 30, 30, 99.0, 3), ("a", 40, None, None, 97.0, 1),
+        ("c", 20, 30, 10, 96.0, 1), ("c", 50, None, None, 99.0, 2)]
 
 
 def test_backtest_equals_the_rules_at_each_threshold(spark):
@@ -198,6 +200,20 @@ def test_spikes_and_drift(spark):
     assert {x.sensor_id: x.slope_per_min for x in sensors.sensor_drift(r).collect()}["t"] == pytest.approx(2.0)
 
 
+def test_drift_names_the_most_frequent_type(spark):
+    r = readings(spark, [(0, "s", "a", "VIBRATION", 1), (60, "s", "a", "PRESSURE", 2), (120, "s", "a", "PRESSURE", NAN),
+                         (120, "s", "a", "VIBRATION", 3), (180, "s", "a", "PRESSURE", 4), (0, "t", "a", "PRESSURE", 1)])
+    assert [(x.sensor_id, x.sensor_type, x.n_readings) for x in sensors.sensor_drift(r).collect()] == [
+        ("s", "PRESSURE", 4)]
+
+
+def test_profile_of_a_type(spark):
+    r = readings(spark, [(0, "s", "a", "PRESSURE", 1), (1, "t", "a", "PRESSURE", 3), (2, "t", "a", "PRESSURE", NAN),
+                         (3, "u", "a", "VIBRATION", NAN)])
+    assert rows_of(sensors.type_value_profile(r)) == [
+        ("PRESSURE", 3, 1, 2, 1.0, 3.0, 2.0, pytest.approx(2**0.5)), ("VIBRATION", 1, 1, 1, None, None, None, None)]
+
+
 def test_machine_report(spark):
     r = readings(spark, [(0, "s", "a", "TEMPERATURE", 99), (1, "t", "a", "TEMPERATURE", 97), (10, "s", "a", "TEMPERATURE", 99),
                          (30, "p", "a", "PRESSURE", 30), (0, "v", "b", "VIBRATION", 1)])
