@@ -132,7 +132,7 @@ def pack(pieces: DataFrame, n_pieces: int, tokens: int = 4096, documents: int =
         lengths = table["length"].to_numpy()
         if len(lengths) and (lengths[0] > tokens or lengths[0] ** 2 > attention_cost or documents < 1):
             raise ValueError(f"a piece of {lengths[0]} tokens exceeds the capacity of a sequence")
-        bins = best_fit(lengths, capacity, np.array(weights))
+        bins = best_fit(lengths, capacity, np.array(weights), rule)
         order = np.argsort(bins, kind="stable")
         ends = np.cumsum(lengths[order])
         starts = ends - lengths[order]

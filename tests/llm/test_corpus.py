@@ -201,6 +201,15 @@ def test_best_fit_meets_every_capacity(rule):
     assert (used <= capacity).all()
 
 
+@pytest.mark.parametrize("rule, expected", [("norm", [[4, 6], [5]]), ("dot", [[4, 5], [6]])])
+def test_packing_follows_the_chosen_rule(spark, rule, expected):
+    pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate((6, 5, 4))], "doc_id long, piece int, length long")
+    filled = defaultdict(list)
+    for r in packing.pack(pieces, 3, tokens=10, documents=10, attention_cost=100, rule=rule).collect():
+        filled[r.sequence_id].append(r.length)
+    assert sorted(map(sorted, filled.values())) == expected
+
+
 def test_top_k(spark):
     random_ = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in v]) for i, v in enumerate(random_.normal(size=(300, 12)).round(1))]
