@@ -69,7 +69,7 @@ def running_sums(df: DataFrame, group: list[str], order: list[str], values: dict
     schema = StructType([StructField(field.name, field.dataType) for field in df.schema])
     for out in values.values():
         schema = schema.add(out, "long")
-    schema = schema.add("part", "int").add("head", "boolean").add("edge", "boolean")
+    schema = schema.add("part", "integer").add("head", "boolean").add("edge", "boolean")
     rows = stored(df.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(
         lambda batches: _scan(batches, group, values), schema), "running-sums")
     # One row for each task of the sort.
