@@ -45,7 +45,7 @@ def shingle_sets(column, width: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = T.utf8(column)
     data = T.lower_ascii(data)
     starts, ends, first = T.words(data, offsets)
-    names = T.Rolling(T.Rolling(data).spans(starts, ends))
+    names = T.Rolling(T.word_names(data, starts, ends))
     begin, text = T.windows(first, width)
     short = np.flatnonzero((np.diff(first) > 0) & (np.diff(first) < width))
     shingles = np.append(names.spans(begin, begin + width), names.spans(first[short], first[short + 1]))

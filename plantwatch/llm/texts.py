@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 BASE, SECOND_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
+_LONG_WORD = 256
 
 
 def pieces(table, column: str = "text", max_bytes: int = PIECE_BYTES,
@@ -97,7 +99,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Rolling:
-    """Rabin-Karp hashes, modulo 2**64, of any span of a sequence of numbers."""
+    """Rabin-Karp hashes, modulo 2**64, of any span of a sequence of numbers.
+
+    Whatever the base, certain spans of 1,024 or more letters have equal hashes;
+    ``word_names`` is safe for words of any length.
+    """
 
     def __init__(self, values: np.ndarray, base: int = BASE):
         size = max(PIECE_BYTES, 1 << int(len(values)).bit_length())
@@ -109,6 +115,15 @@ class Rolling:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
 
+def word_names(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = BASE) -> np.ndarray:
+    """A 64-bit name for each word: its rolling hash, or a keyed digest of a long one."""
+    names = Rolling(data, base).spans(starts, ends)
+    for i in np.flatnonzero(ends - starts > _LONG_WORD):
+        digest = blake2b(data[starts[i] : ends[i]], digest_size=8, key=base.to_bytes(8, "little"))
+        names[i] = int.from_bytes(digest.digest(), "little")
+    return names
+
+
 def windows(first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Start of every window of ``width`` items that stays in one text, and its text.
 

@@ -36,10 +36,10 @@ class _Windows:
             data, offsets = T.utf8(piece["text"])
             starts, ends, first = T.words(data, offsets)
             begin, text = T.windows(first, width)
-            tokens = T.Rolling(data).spans(starts, ends)
+            tokens = T.word_names(data, starts, ends)
             a.append(T.Rolling(tokens).spans(begin, begin + width))
             if wide:
-                tokens = T.Rolling(data, T.SECOND_BASE).spans(starts, ends)
+                tokens = T.word_names(data, starts, ends, T.SECOND_BASE)
                 b.append(T.Rolling(tokens, T.SECOND_BASE).spans(begin, begin + width))
             doc.append(text + done)
             start.append(begin + seen)

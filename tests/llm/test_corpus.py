@@ -71,6 +71,19 @@ def test_repeated_windows(docs, rows, empty):
     assert all(tidy[r[0]] == (r[1] or "") for r in rows if expected[r[0]][2] == 0)
 
 
+def alternating_word(size, first, second):
+    """A word of two letters in Thue-Morse order: swapping them keeps every polynomial hash modulo 2**64."""
+    return "".join((first, second)[bin(k).count("1") % 2] for k in range(size))
+
+
+def test_words_that_polynomial_hashes_confuse(spark):
+    texts = [" ".join([alternating_word(2048, *letters)] * 13) for letters in ("ab", "ba")]
+    texts += [alternating_word(2048, *letters) for letters in ("ab", "ba")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_removed for r in window_dedup.remove_repeated_windows(docs).collect()] == [0] * 4
+    assert all(r.kept for r in near_dedup.near_duplicates(docs, 2).collect())
+
+
 def test_repeated_strings(docs, rows, empty):
     raw = {r[0]: (r[1] or "").encode() for r in rows}
     seen = Counter(t[k : k + 200] for t in raw.values() for k in range(len(t) - 199))
