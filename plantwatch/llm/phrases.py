@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from plantwatch.llm import keys as K
 from plantwatch.llm import texts as T
 from plantwatch.llm.tables import stored
-from plantwatch.llm.transducers import Counts
+from plantwatch.llm.transducers import Counts, from_table, to_table
 
 _BREAKS = T.byte_set((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _GAPS = _BREAKS | T.byte_set((0x20, 0x20), (0x09, 0x09))
@@ -64,11 +64,6 @@ class _Words:
         return self.two[self.joined[:-1]]
 
 
-def _route(lang: np.ndarray, one: np.ndarray, two: np.ndarray, n_words: np.ndarray, n_ranges: int) -> np.ndarray:
-    """The range of sequences with these keys; longer ones are with the pair they begin with."""
-    return K.bucket_of(np.choose(np.minimum(n_words, 2), [lang, one, two]), n_ranges).astype(np.int64)
-
-
 def _count_chunk(table: pa.Table, answer: K.Answer, longest: int, n_ranges: int) -> list[tuple[int, Counts]]:
     """The chunk's counts of frequent sequences, as one automaton for each range."""
     found = _Words(table)
@@ -82,37 +77,29 @@ def _count_chunk(table: pa.Table, answer: K.Answer, longest: int, n_ranges: int)
     pair = np.zeros(size, bool)
     pair[: size - 1] = found.joined[:-1] & answer.holds(found.two) if size else False
     pair[: size - 1] &= frequent[:-1] & frequent[1:]
+    starts = [np.flatnonzero(frequent)]
+    for n in range(2, longest + 1):
+        at = starts[-1][starts[-1] + n <= size]
+        starts.append(at[pair[at + n - 2]])
     langs, totals = np.unique(found.lang, return_counts=True)
-    keys = found.lang_keys[langs]
-    rows = [np.column_stack([_route(keys, keys, keys, np.zeros(len(langs), int), n_ranges), langs + len(place),
-                             np.full((len(langs), longest), -1)])]
-    at = np.flatnonzero(frequent)
-    for n in range(1, longest + 1):
-        if n > 1:
-            at = at[at + n <= size]
-            at = at[pair[at + n - 2]]
-        one = found.one[at]
-        two = found.two[at] if n > 1 else one
-        row = np.full((len(at), longest + 2), -1)
-        row[:, 0] = _route(one, one, two, np.full(len(at), n), n_ranges)
-        row[:, 1] = found.lang[at] + len(place)
+    rows = np.full((len(langs) + sum(map(len, starts)), longest + 2), -1, np.int32)
+    weights = np.ones(len(rows), np.int64)
+    keys, done = found.lang_keys[langs], len(langs)
+    rows[:done, 0], rows[:done, 1], weights[:done] = K.bucket_of(keys, n_ranges), langs + len(place), totals
+    for n, at in enumerate(starts, 1):
+        own = rows[done : done + len(at)]
+        own[:, 0] = K.bucket_of(found.two[at] if n > 1 else found.one[at], n_ranges)
+        own[:, 1] = found.lang[at] + len(place)
         for k in range(n):
-            row[:, 2 + k] = word[at + k]
-        rows.append(row)
-    weights = np.ones(sum(map(len, rows)), np.int64)
-    weights[: len(langs)] = totals
-    whole = Counts.of(words, np.concatenate(rows), weights)
+            own[:, 2 + k] = word[at + k]
+        done += len(at)
+    whole = Counts.of(words, rows, weights)
     return list(zip(whole.levels[0]["label"].tolist(), whole.split())) if whole.levels else []
 
 
 def _automata(found: list[tuple[int, Counts]]) -> pa.Table:
-    columns = list(zip(*((number, *counts.pack()) for number, counts in found))) or [[]] * 4
-    kinds = (pa.int32(), pa.list_(pa.string()), pa.binary(), pa.binary())
-    return pa.table(dict(zip(("range", "words", "sizes", "arcs"), map(pa.array, columns, kinds))))
-
-
-def _read(table: pa.Table) -> list[Counts]:
-    return [Counts.unpack(*row) for row in zip(*(table[c].to_pylist() for c in ("words", "sizes", "arcs")))]
+    table = to_table([counts for _, counts in found])
+    return table.add_column(0, "range", pa.array([number for number, _ in found], pa.int32()))
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int, chunk_bytes: int = 4 << 20) -> tuple[DataFrame, int]:
@@ -147,7 +134,7 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, chunk_bytes: int =
         return _automata(_count_chunk(table, K.Answer(answer, n_buckets), longest, n_ranges) if len(table) else [])
 
     def unite(table: pa.Table) -> pa.Table:
-        counts = Counts.union(_read(table), longest + 1)
+        counts = Counts.union(from_table(table), longest + 1)
         rows, weights = counts.sequences(longest + 1)
         kept = (weights >= least) | (rows[:, 1] < 0)
         return _automata([(table["range"][0].as_py(), Counts.of(counts.words, rows[kept], weights[kept]))])
@@ -161,7 +148,7 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, chunk_bytes: int =
 def _spelled(batches):
     """The sequences of each automaton: ``lang``, ``words`` and ``count``."""
     for batch in batches:
-        for counts in _read(pa.Table.from_batches([batch])):
+        for counts in from_table(pa.Table.from_batches([batch])):
             rows, weights = counts.sequences(max(1, len(counts.levels)))
             used = rows[:, 1:] >= 0
             flat = counts.words.take(pa.array(rows[:, 1:][used]))
@@ -186,8 +173,9 @@ def _looked_up(parts: DataFrame, automata: DataFrame, n_ranges: int) -> DataFram
             lang = _whole(batch["lang"])
             one = _longer(lang, names[first])
             two = _longer(one, names[first + 1])
+            key = np.choose(np.minimum(sizes, 2), [lang, one, two])  # longer ones are with the pair they begin with
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_route(lang, one, two, sizes, n_ranges).astype(np.int32)), *batch.columns],
+                [pa.array(K.bucket_of(key, n_ranges).astype(np.int32)), *batch.columns],
                 names=["range", *batch.schema.names])
 
     def compose(wanted: pa.Table, table: pa.Table) -> pa.Table:
@@ -199,7 +187,7 @@ def _looked_up(parts: DataFrame, automata: DataFrame, n_ranges: int) -> DataFram
         text = np.repeat(np.arange(len(wanted)), sizes)
         rows[text, 1 + np.arange(len(flat)) - first[text]] = len(wanted) + np.arange(len(flat))
         found = np.zeros(len(wanted), np.int64)
-        for counts in _read(table):
+        for counts in from_table(table):
             found += counts.compose(pa.concat_arrays([lang, flat]), rows)
         return wanted.select(["lang", "words"]).append_column("count", pa.array(found))
 

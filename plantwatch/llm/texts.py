@@ -117,7 +117,12 @@ class Rolling:
 
 def word_names(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = BASE) -> np.ndarray:
     """A 64-bit name for each word: its rolling hash, or a keyed digest of a long one."""
-    names = Rolling(data, base).spans(starts, ends)
+    names, stops, at = np.empty(len(starts), np.uint64), np.minimum(ends, starts + _LONG_WORD), 0
+    while at < len(starts):  # a stretch at a time, as the hashes of all places take far more room than the text
+        a = starts[at]
+        end = max(at + 1, int(np.searchsorted(stops, a + PIECE_BYTES, "right")))
+        names[at:end] = Rolling(data[a : stops[end - 1]], base).spans(starts[at:end] - a, stops[at:end] - a)
+        at = end
     for i in np.flatnonzero(ends - starts > _LONG_WORD):
         digest = blake2b(data[starts[i] : ends[i]], digest_size=8, key=base.to_bytes(8, "little"))
         names[i] = int.from_bytes(digest.digest(), "little")

@@ -29,32 +29,32 @@ class Counts:
 
         Equal sequences share one path, and their weights are summed.
         """
-        state, levels, size = np.zeros(len(rows), np.int64), [], int(rows.max(initial=0)) + 1
+        at, state, levels, size = np.arange(len(rows)), np.zeros(len(rows), np.int64), [], int(rows.max(initial=0)) + 1
         for depth in range(rows.shape[1]):
-            live = rows[:, depth] >= 0
-            rows, weights, state = rows[live], weights[live], state[live]
-            if not len(rows):
+            live = rows[at, depth] >= 0
+            at, state = at[live], state[live]
+            if not len(at):
                 break
-            keys, state = np.unique(state * size + rows[:, depth], return_inverse=True)
-            ends = rows[:, depth + 1] < 0 if depth + 1 < rows.shape[1] else np.ones(len(rows), bool)
+            keys, state = np.unique(state * size + rows[at, depth], return_inverse=True)
+            ends = rows[at, depth + 1] < 0 if depth + 1 < rows.shape[1] else np.ones(len(at), bool)
             arcs = np.empty(len(keys), _ARC)
             arcs["parent"], arcs["label"] = np.divmod(keys, size)
-            arcs["weight"] = np.bincount(state[ends], weights[ends], len(keys))  # exact below 2**53
+            arcs["weight"] = np.bincount(state[ends], weights[at[ends]], len(keys))  # exact below 2**53
             levels.append(arcs)
         return cls(words, levels)
 
     def sequences(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """``rows`` and ``weights``, as for ``of``, with room for ``depth`` words."""
-        rows, weights, before = [], [], np.zeros((1, 0), np.int64)
+        rows, weights, before = [], [], np.zeros((1, 0), np.int32)
         for arcs in self.levels:
             before = np.column_stack([before[arcs["parent"]], arcs["label"]])
             counted = arcs["weight"] > 0
-            full = np.full((counted.sum(), depth), -1, np.int64)
+            full = np.full((counted.sum(), depth), -1, np.int32)
             full[:, : before.shape[1]] = before[counted]
             rows.append(full)
             weights.append(arcs["weight"][counted])
         if not rows:
-            return np.zeros((0, depth), np.int64), np.zeros(0, np.int64)
+            return np.zeros((0, depth), np.int32), np.zeros(0, np.int64)
         return np.concatenate(rows), np.concatenate(weights)
 
     @classmethod
@@ -115,12 +115,22 @@ class Counts:
             out.append(Counts(self.words.take(pa.array(used)), levels))
         return out
 
-    def pack(self) -> tuple[list[str], bytes, bytes]:
-        """The words, the size of each level and all arcs, for a table."""
-        sizes = np.array([len(arcs) for arcs in self.levels], "<i8")
-        return self.words.to_pylist(), sizes.tobytes(), b"".join(arcs.tobytes() for arcs in self.levels)
 
-    @classmethod
-    def unpack(cls, words: list[str], sizes: bytes, arcs: bytes) -> Counts:
+def to_table(automata: list[Counts]) -> pa.Table:
+    """One row for each automaton: its words, the size of each level, and all arcs."""
+    ends = np.append(0, np.cumsum([len(x.words) for x in automata])).astype(np.int32)
+    words = pa.concat_arrays([x.words for x in automata] or [pa.array([], pa.string())])
+    sizes = [np.array([len(arcs) for arcs in x.levels], "<i8").tobytes() for x in automata]
+    arcs = [b"".join(arcs.tobytes() for arcs in x.levels) for x in automata]
+    return pa.table({"words": pa.ListArray.from_arrays(pa.array(ends), words),
+                     "sizes": pa.array(sizes, pa.binary()), "arcs": pa.array(arcs, pa.binary())})
+
+
+def from_table(table: pa.Table) -> list[Counts]:
+    """The automata in the rows of ``to_table``."""
+    out = []
+    for words, sizes, arcs in zip(table["words"], table["sizes"].to_pylist(), table["arcs"].to_pylist()):
         cuts = np.cumsum(np.frombuffer(sizes, "<i8"))
-        return cls(pa.array(words, pa.string()), np.split(np.frombuffer(arcs, _ARC), cuts[:-1]) if len(cuts) else [])
+        levels = np.split(np.frombuffer(arcs, _ARC), cuts[:-1]) if len(cuts) else []
+        out.append(Counts(words.values.cast(pa.string()), levels))
+    return out

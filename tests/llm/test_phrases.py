@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from plantwatch.llm import phrases
-from plantwatch.llm.transducers import Counts
+from plantwatch.llm.transducers import Counts, from_table, to_table
 
 SCHEMA = "doc_id long, text string, lang string, words string, count string"
 
@@ -66,7 +66,7 @@ def test_automata_unite_split_and_look_up():
     words = pa.array(["a", "b", "c"])
     one = Counts.of(words, np.array([[0, 1, -1], [0, 1, 2], [0, 1, 2], [2, -1, -1]]), np.array([1, 1, 1, 5]))
     two = Counts.of(pa.array(["c", "d"]), np.array([[0, -1, -1], [1, 0, -1]]), np.array([2, 3]))
-    both = Counts.union([one, Counts.unpack(*two.pack())], 3)
+    both = Counts.union([one, *from_table(to_table([two]))], 3)
     asked = np.array([[0, 1, -1], [0, 1, 2], [2, -1, -1], [3, 2, -1], [0, -1, -1], [1, -1, -1], [0, 1, 3]])
     assert both.compose(pa.array(["a", "b", "c", "d"]), asked).tolist() == [1, 2, 7, 3, 0, 0, 0]
     behind = one.split()
