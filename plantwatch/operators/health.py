@@ -15,6 +15,7 @@ from plantwatch.config import HealthRules
 from plantwatch.functions import rules
 from plantwatch.functions.stats import exact_mean
 from plantwatch.functions.timecols import add_micros, floor_time, interval_micros, utc_date
+from plantwatch.operators.averages import window_averages
 from plantwatch.schemas import HEALTH_COLUMNS
 
 
@@ -49,6 +50,15 @@ def health_scores(averages: DataFrame, health: HealthRules = HealthRules()) -> D
     return scores_from_penalties(health_penalties(averages, health), health).select(*HEALTH_COLUMNS)
 
 
+def health_of_windows_with(some: DataFrame, readings: DataFrame, average_window: str = "10 seconds",
+                           health: HealthRules = HealthRules()) -> DataFrame:
+    """Health scores, over all ``readings``, of only those windows that hold a reading of ``some``."""
+    window = floor_time(F.col("event_time"), health.window).alias("_window")
+    wanted = some.select("machine_id", window).distinct()
+    found = readings.withColumn("_window", window).join(wanted, ["machine_id", "_window"], "left_semi")
+    return health_scores(window_averages(found, average_window), health)
+
+
 def fleet_health_distribution(scores: DataFrame) -> DataFrame:
     """Machines per status in each health window, with the mean score."""
     def n(status: str):

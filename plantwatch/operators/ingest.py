@@ -109,18 +109,22 @@ def key_payload_mismatch(records: DataFrame) -> DataFrame:
                | (F.lower(_trim_ws(F.col("key_text"))) != F.lower(F.col("expected_key"))))
 
 
+def with_lateness(seen: DataFrame, width: str = "10 seconds", delay: str = "5 seconds") -> DataFrame:
+    """Judge readings by ``seen_max``, the greatest record time that their partition had delivered before.
+
+    Adds ``window_start``, ``late`` (whether the window had closed) and ``lateness_ms``.
+    """
+    close_after = interval_micros(width) + interval_micros(delay)
+    start, before = F.unix_micros("window_start"), F.unix_micros("seen_max")
+    return seen.withColumn("window_start", floor_time(F.col("event_time"), width)).withColumns({
+        "late": F.coalesce(before >= start + F.lit(close_after), F.lit(False)),
+        "lateness_ms": F.floor((before - F.unix_micros("event_time")) / 1000).cast("long")})
+
+
 def late_reading_audit(records: DataFrame, width: str = "10 seconds", delay: str = "5 seconds") -> DataFrame:
     """Valid readings whose window had closed when they arrived, judging each
     partition by the greatest record time it had delivered before."""
-    cls = classified(records)
-    seen = max_before_position(cls, ["partition"], "offset", "event_time", "seen_max")
-    close_after = interval_micros(width) + interval_micros(delay)
-    valid = seen.where(F.col("reason").isNull()).withColumn(
-        "window_start", floor_time(F.col("event_time"), width))
-    late = valid.where(F.col("seen_max").isNotNull()
-                       & (F.unix_micros("seen_max") >= F.unix_micros("window_start") + F.lit(close_after)))
-    return late.select(
+    seen = max_before_position(classified(records), ["partition"], "offset", "event_time", "seen_max")
+    return with_lateness(seen.where(F.col("reason").isNull()), width, delay).where("late").select(
         "partition", "offset", "sensor_id", "machine_id", "sensor_type", "event_time", "window_start",
-        "seen_max",
-        F.floor((F.unix_micros("seen_max") - F.unix_micros("event_time")) / 1000).cast("long").alias("lateness_ms"),
-    )
+        "seen_max", "lateness_ms")

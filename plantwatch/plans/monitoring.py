@@ -19,7 +19,7 @@ from plantwatch.operators import health as health_ops
 from plantwatch.operators import ingest as ingest_ops
 from plantwatch.operators import report as report_ops
 from plantwatch.session import new_work_dir
-from plantwatch.sources import keyed_tables
+from plantwatch.sources import history
 from plantwatch.sources import tables
 
 CFG = DEFAULT_CONFIG
@@ -147,17 +147,16 @@ def machine_status_upsert(spark: SparkSession, folder: str, n_batches: int = 3)
     lo, hi = scores.select(F.min(us)).scalar(), scores.select(F.max(us)).scalar()
     sliced = scores.withColumn("_b", F.least(F.floor((us - lo) * n_batches / (hi - lo + 1)),
                                              F.lit(n_batches - 1)).cast("int"))
-    table = keyed_tables.machine_status_table(spark, new_work_dir(spark, "machine-status"))
-    for i in list(range(n_batches)) + [n_batches - 1]:
-        table.merge(sliced.where(F.col("_b") == i).drop("_b"), f"health-batch-{i}")
-    return table.read()
+    work = new_work_dir(spark, "machine-status")
+    for i in [*range(n_batches), n_batches - 1]:
+        status = history.merge_status(sliced.where(F.col("_b") == i).drop("_b"), f"{work}/history", f"{work}/status")
+    return status
 
 
 def health_history(spark: SparkSession, folder: str) -> DataFrame:
     """Health scores stored in the date-partitioned history table; the job
     runs twice over the same input, and the table holds each score once."""
-    table = keyed_tables.health_history_table(spark, new_work_dir(spark, "health-history"))
-    scores = health_scores(spark, folder)
-    table.merge(scores, "run-1")
-    table.merge(scores, "run-2")
-    return table.read().select("machine_id", "window_start", "window_end", "score", "status", "n_metrics", "date")
+    path = f"{new_work_dir(spark, 'health-history')}/table"
+    for _ in range(2):
+        history.merge_scores(health_scores(spark, folder), path)
+    return history.read_history(spark, path)

@@ -93,6 +93,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jvm_path)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished folder to its place, which must be free."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    moved = jvm_path(source).getFileSystem(spark._jsc.hadoopConfiguration()).rename(jvm_path(source), jvm_path(target))
+    if not moved:
+        raise OSError(f"could not move {source} to {target}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     if not path_exists(spark, folder):

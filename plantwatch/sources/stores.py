@@ -56,22 +56,22 @@ def recent_machine_trends(store: DataFrame, metric_name: str = "sensor_stats") -
     return series.recent_machine_trends(recent_hours(store, metric_name), metric_name)
 
 
-# --- health history: complete versions of a table partitioned by date --------
+# --- tables that are replaced as a whole: complete versions below one folder ---
 
-def history_path(spark: SparkSession, root: str) -> str:
+def newest_version(spark: SparkSession, root: str) -> str | None:
     """The newest complete version below ``root``; Spark marks one as complete last."""
     done = [n for n in list_names(spark, root) if path_exists(spark, f"{root}/{n}/_SUCCESS")]
-    return f"{root}/{max(done)}"
+    return f"{root}/{max(done)}" if done else None
 
 
-def _next_version(spark: SparkSession, root: str) -> str:
+def next_version(spark: SparkSession, root: str) -> str:
     return f"{root}/v{len(list_names(spark, root)) + 1:08d}"
 
 
 def store_history(log: DataFrame, root: str) -> None:
     """Write history rows by the UTC date of their window; every task adds its own files."""
     log.withColumn("date", utc_date(F.col("window_start"))).write.partitionBy("date") \
-        .parquet(_next_version(log.sparkSession, root))
+        .parquet(next_version(log.sparkSession, root))
 
 
 def compact_history(spark: SparkSession, root: str) -> DataFrame:
@@ -80,6 +80,6 @@ def compact_history(spark: SparkSession, root: str) -> DataFrame:
     The rows go to a new version, and readers keep the old one until the new
     one is complete: a run that stops midway loses and repeats nothing.
     """
-    old = spark.read.parquet(history_path(spark, root))
-    old.repartition("date").write.partitionBy("date").parquet(_next_version(spark, root))
-    return spark.read.parquet(history_path(spark, root)).select("*", F.col("_metadata.file_path").alias("file"))
+    old = spark.read.parquet(newest_version(spark, root))
+    old.repartition("date").write.partitionBy("date").parquet(next_version(spark, root))
+    return spark.read.parquet(newest_version(spark, root)).select("*", F.col("_metadata.file_path").alias("file"))

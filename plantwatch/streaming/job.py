@@ -22,15 +22,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantwatch.config import DEFAULT_CONFIG, MonitoringConfig
 from plantwatch.functions import text
-from plantwatch.functions.timecols import floor_time, interval_micros
 from plantwatch.operators import ingest, outputs
 from plantwatch.operators.averages import window_averages
 from plantwatch.operators.series import labels_text
-from plantwatch.session import make_folder, path_exists
-from plantwatch.schemas import AVERAGE_COLUMNS, HEALTH_COLUMNS, READING_COLUMNS, REJECT_COLUMNS
+from plantwatch.session import make_folder
+from plantwatch.schemas import AVERAGE_COLUMNS, HEALTH_COLUMNS, READING_COLUMNS, READINGS, REJECT_COLUMNS
 from plantwatch.sources import remote_write
 from plantwatch.streaming import alerts as stream_alerts
 from plantwatch.streaming import pipeline
+from plantwatch.streaming.alignment import PartitionGate
 
 CLASSIFIED_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -85,7 +85,11 @@ class JobPaths:
 
 @dataclass
 class JobOptions:
+    """``partitions``: how many the topic has, to wait for the slowest of them; without it, the
+    watermark follows the fastest, and readings of partitions that lag behind are dropped as late."""
+
     cfg: MonitoringConfig = DEFAULT_CONFIG
+    partitions: int | None = None
     trigger: dict = field(default_factory=lambda: {"processingTime": "5 seconds"})
     sample_transport: object | None = None
     alert_servers: str | None = None
@@ -117,6 +121,8 @@ class MonitoringJob:
                  options: JobOptions = JobOptions()):
         self.spark, self.source, self.paths, self.opt = spark, source, paths, options
         pipeline.use_rocksdb_state(spark)
+        self.gate = PartitionGate(spark, paths.table("in_step"), options.partitions, options.cfg) \
+            if options.partitions else None
 
     # -- stream definitions ---------------------------------------------------
 
@@ -130,12 +136,17 @@ class MonitoringJob:
         return TABLE_SCHEMAS[name]
 
     def readings_stream(self) -> DataFrame:
-        cfg = self.opt.cfg
-        return self.classified_stream().where(F.col("reason").isNull()).select(*READING_COLUMNS) \
-            .withWatermark("event_time", cfg.watermark_delay)
+        if self.gate:
+            make_folder(self.spark, self.gate.released)
+            readings = self.spark.readStream.schema(READINGS).option("recursiveFileLookup", "true") \
+                .parquet(self.gate.released)
+        else:
+            readings = self.classified_stream().where(F.col("reason").isNull())
+        return readings.select(*READING_COLUMNS).withWatermark("event_time", self.opt.cfg.watermark_delay)
 
     def averages_with_window(self) -> DataFrame:
-        return window_averages(self.readings_stream(), self.opt.cfg.average_window, keep_window=True)
+        averages = window_averages(self.readings_stream(), self.opt.cfg.average_window, keep_window=True)
+        return averages.where(F.col("avg_value").isNotNull())  # rows of the gate that only carry the time have none
 
     def averages_stream(self) -> DataFrame:
         return self._stream_table("averages", self._schema("averages"))
@@ -222,44 +233,21 @@ class MonitoringJob:
         return self._start(pipeline.stream_readings_dedup(self.source(), "10 minutes", self.opt.cfg),
                            "readings_dedup")
 
-    def start_late_report(self) -> StreamingQuery:
-        """Readings that arrive after their window closed, as the averages
-        query drops them.
+    def start_gate(self) -> StreamingQuery:
+        """Set late readings aside and release the others once all partitions have reached their time."""
+        columns = [c for c in CLASSIFIED_COLUMNS if c not in ("key", "payload")]
 
-        The watermark of a micro-batch is the greatest event time of earlier
-        batches minus the delay (never decreasing); a reading whose window
-        ends at or before it is late.  Each batch records its greatest event
-        time in a small table keyed by batch id, so a retried batch finds the
-        same watermark.
-        """
-        cfg = self.opt.cfg
-        width_us = interval_micros(cfg.average_window)
-        delay_us = interval_micros(cfg.watermark_delay)
-        readings = self.classified_stream().where(F.col("reason").isNull()).select(*READING_COLUMNS)
-        table, marks, spark = self.paths.table("late_readings"), self.paths.table("batch_max_event_time"), self.spark
+        return self._start(self.classified_stream().select(*columns), "in_step", foreach=self.gate.deliver)
 
-        def deliver(batch: DataFrame, batch_id: int) -> None:
-            earlier = None
-            if path_exists(spark, marks):
-                earlier = read_batch_table(spark, marks).where(F.col("batch_id") < batch_id) \
-                    .agg(F.max("max_us")).first()[0]
-            batch = batch.withColumn("window_start", floor_time(F.col("event_time"), cfg.average_window))
-            if earlier is not None:
-                wm_us = earlier - delay_us
-                late = batch.where(F.unix_micros("window_start") + F.lit(width_us) <= F.lit(wm_us)).select(
-                    "partition", "offset", "sensor_id", "machine_id", "sensor_type", "event_time", "window_start",
-                    F.timestamp_micros(F.lit(wm_us)).alias("watermark"),
-                    ((F.lit(wm_us) - F.unix_micros("event_time")) / 1000).cast("long").alias("lateness_ms"))
-                _write_batch(late, table, batch_id)
-            _write_batch(batch.agg(F.max(F.unix_micros("event_time")).alias("max_us"))
-                         .where(F.col("max_us").isNotNull())
-                         .select(F.lit(batch_id).alias("batch_id"), "max_us"), marks, batch_id)
-
-        return self._start(readings, "late_readings", foreach=deliver)
+    def finish(self, stages: int | None = None) -> None:
+        """After the topic's end: let all windows close, and run the later stages once more."""
+        self.gate.close()
+        self.run_available(stages)
 
     def stages(self) -> list[Callable[[], list[StreamingQuery]]]:
         return [
             lambda: [self.start_classify()],
+            *([lambda: [self.start_gate()]] if self.gate else []),
             lambda: [self.start_rejects(), self.start_averages(), self.start_health()],
             lambda: [self.start_alerts(), self.start_samples(), *self.start_lines()],
         ]
@@ -301,12 +289,14 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["metric", "_k", "value", "ts_ms"]).drop("_k")
 
 
-def job_outputs(spark: SparkSession, paths: JobPaths) -> dict[str, DataFrame]:
+def job_outputs(spark: SparkSession, paths: JobPaths, names=("averages", "alerts", "health", "samples", "rejects")) \
+        -> dict[str, DataFrame]:
     """The job's delivered rows, per output."""
-    return {
-        "averages": spark.read.parquet(paths.table("averages")).select(*AVERAGE_COLUMNS),
-        "alerts": read_batch_table(spark, paths.table("alerts")),
-        "health": spark.read.parquet(paths.table("health")).select(*HEALTH_COLUMNS, "date"),
-        "samples": distinct_samples(read_batch_table(spark, paths.table("samples"))),
-        "rejects": spark.read.parquet(paths.table("rejects")).select(*REJECT_COLUMNS),
+    read = {
+        "averages": lambda table: spark.read.parquet(table).select(*AVERAGE_COLUMNS),
+        "alerts": lambda table: read_batch_table(spark, table),
+        "health": lambda table: spark.read.parquet(table).select(*HEALTH_COLUMNS, "date"),
+        "samples": lambda table: distinct_samples(read_batch_table(spark, table)),
+        "rejects": lambda table: spark.read.parquet(table).select(*REJECT_COLUMNS),
     }
+    return {name: read[name](paths.table(name)) for name in names}

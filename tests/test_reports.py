@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plantwatch.config import AlertRules
 from plantwatch.operators import alert_topic, alerts, averages, health, ingest, report, sensors, series
 from plantwatch.schemas import READINGS
-from plantwatch.sources import keyed_tables, stores, tables
+from plantwatch.sources import stores, tables
 
 T0 = datetime(2026, 5, 4, 6, tzinfo=timezone.utc)
 NAN = float("nan")
@@ -81,7 +81,7 @@ def test_daily_report_takes_the_last_version_of_each_window(spark):
 def test_compaction_keeps_every_row_in_one_file_per_date(spark, tmp_path):
     log, root = health_log(spark), str(tmp_path / "history")
     stores.store_history(log.repartition(4), root)
-    before = spark.read.parquet(stores.history_path(spark, root)).select(F.col("_metadata.file_path")).distinct().count()
+    before = spark.read.parquet(stores.newest_version(spark, root)).select(F.col("_metadata.file_path")).distinct().count()
     for _ in range(2):
         found = stores.compact_history(spark, root).collect()
         assert Counter(map(str, log.collect())) == Counter(str(r) for r in spark.createDataFrame(
@@ -90,14 +90,6 @@ def test_compaction_keeps_every_row_in_one_file_per_date(spark, tmp_path):
     assert before > 3
 
 
-def test_a_merged_score_replaces_the_stored_one(spark, tmp_path):
-    table = keyed_tables.health_history_table(spark, str(tmp_path / "history"))
-    schema = "machine_id string, window_start timestamp, window_end timestamp, score double, status string, n_metrics long"
-    for batch, score in (("one", 95.0), ("two", 70.0)):
-        table.merge(spark.createDataFrame([("a", at(0), at(30), score, "GOOD", 3)], schema), batch)
-    assert [r.score for r in table.read().collect()] == [70.0]
-
-
 # --- alerts ---------------------------------------------------------------------
 
 def test_episodes_pair_each_open_with_the_next_close(spark):
