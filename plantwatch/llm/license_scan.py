@@ -10,6 +10,8 @@ are a fixed small table that travels to the texts, so no text is shuffled.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +43,8 @@ def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str,
     for exact, known in ((True, phrases), (False, notices)):
         for text, label in known.items():
             words, number = text.split(), number + 1
-            if not _GRAM <= len(words) <= 60:
-                raise ValueError(f"a template needs {_GRAM} to 60 words: {text!r}")
+            if len(words) < _GRAM:
+                raise ValueError(f"a template needs {_GRAM} words: {text!r}")
             rows += [(number, label, exact, len(words) - 1, at, words[at : at + _GRAM])
                      for at in range(len(words) - _GRAM + 1)]
     table = spark.createDataFrame(
@@ -57,7 +59,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     """Find phrases and notices in every whole text.
 
     Words are runs of digits, letters and non-ASCII characters after
-    lower-casing.  ``phrases`` must match exactly; ``notices`` match if spans on
+    lower-casing A-Z.  ``phrases`` must match exactly; ``notices`` match if spans on
     diagonals at most ``slack`` apart cover the share ``coverage`` of their
     k-grams.  Returns one row per input row: ``doc_id``, ``n_words``,
     ``n_base`` (places of phrases), ``first_word`` and ``last_word`` (smallest
@@ -67,7 +69,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     """
     phrases, notices = PHRASES if phrases is None else phrases, NOTICES if notices is None else notices
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.regexp_extract_all(
-        F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), F.lit(0)).alias("words"))
+        F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase), F.lit(_WORD), F.lit(0)).alias("words"))
     gram = lambda word, at: F.xxhash64(word, *[F.get("words", at + i) for i in range(1, _GRAM)])
     grams = texts.select("doc_id", "row", F.size("words").cast("long").alias("n_words"), F.posexplode(
         F.array_append(F.transform("words", gram), F.lit(_EVERY_ROW).cast("long"))).alias("pos", "gram"))
@@ -75,7 +77,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
         grams.join(F.broadcast(_templates(docs.sparkSession, phrases, notices)), "gram")
         .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "n_grams",
                  (F.col("pos") - F.col("at")).alias("diagonal"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("seen"))
+        .agg(F.collect_set("at").alias("seen"))
     )
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(order) > F.when(F.col("exact"), 0).otherwise(slack)
@@ -83,8 +85,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
         votes.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("new").over(order))
         .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "n_grams", "span")
-        .agg(F.bit_or("seen").alias("seen"), F.min("diagonal").alias("start"))
-        .withColumn("cover", F.try_divide(F.bit_count("seen"), "n_grams"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"), F.min("diagonal").alias("start"))
+        .withColumn("cover", F.try_divide(F.size("seen"), "n_grams"))
         .withColumn("found", F.col("cover") >= F.when(F.col("exact"), 1.0).otherwise(coverage))
     )
     base = F.col("found") & F.col("exact")

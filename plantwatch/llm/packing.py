@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from plantwatch.llm import keys as K
 from plantwatch.llm import texts as T
@@ -48,10 +49,15 @@ class WordIds(dict):
         return ids
 
     def text(self, text: bytes) -> bytes:
-        """The ids of a whole text.  The tokenizer drops white space and case, so words stand alone."""
+        """The ids of a whole text.  The tokenizer drops white space and case, so words stand alone.
+
+        Only special tokens (``<|...|>``) are told apart by their case.
+        """
         if len(self) > _CACHED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.lower().replace(b"\n", b" ").split(b" ")))
+        if b"<|" not in text:
+            text = text.lower()
+        return b"".join(map(self.__getitem__, text.replace(b"\n", b" ").split(b" ")))
 
 
 @lru_cache(maxsize=1)
@@ -115,8 +121,8 @@ def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray, rul
     return out
 
 
-def pack(pieces: DataFrame, n_pieces: int, tokens: int = 4096, documents: int = 4096,
-         attention_cost: int = 4096 * 4096, weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+def pack(pieces: DataFrame, n_pieces: int, tokens: int = 4096, documents: int = 1024,
+         attention_cost: int = 4096 * 4096, weights: tuple[float, float, float] = (1.0, 0.3, 0.3),
          rule: str = "norm") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length``.
 
@@ -143,8 +149,9 @@ def pack(pieces: DataFrame, n_pieces: int, tokens: int = 4096, documents: int =
         return table.drop(["_group"]).append_column("sequence_id", pa.array((group << 32) + bins)) \
             .append_column("offset", pa.array(offset))
 
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     return (pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
-            .groupBy("_group").applyInArrow(place, pieces.schema.add("sequence_id", "long").add("offset", "long")))
+            .groupBy("_group").applyInArrow(place, schema))
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
 """Exact top-k search by inner product, with the MaxScore strategy.
 
-Components are the terms of a vector.  In every shard each term has a bound:
-the most it can add to the score of any vector there.  Terms are taken from
-the highest bound down.  The essential ones, without which no vector could
-reach the current k-th score, are summed for all vectors; the others are only
-looked up for vectors whose score so far plus the bounds of the rest is still
+Components are the terms of a vector.  In every shard each term has bounds: the
+least and the most it can add to the score of any vector there.  Terms are
+ordered by how far these lie apart.  A vector that gains nothing from the
+essential ones can't reach the current k-th score with all others at their most;
+how many are essential follows from the bounds and that score.  They are summed
+for all vectors, and the others are only looked up for vectors that are still
 competitive.  The best of all shards are merged at the end.
 
 Queries come in blocks and vectors in shards; a task sees one block and one
@@ -60,9 +61,9 @@ def _best(score: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 def max_score(query: np.ndarray, own_id: int, ids: np.ndarray, postings: np.ndarray, low: np.ndarray,
               high: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the k best vectors of a shard; ``postings`` has one row per term."""
-    bound = np.maximum(query * low, query * high)
-    order = np.argsort(-np.abs(query) * (high - low), kind="stable")
-    rest = np.append(np.cumsum(bound[order][::-1])[::-1], 0)
+    least, most = np.minimum(query * low, query * high), np.maximum(query * low, query * high)
+    order = np.argsort(least - most, kind="stable")
+    rest = np.append(np.cumsum(most[order][::-1])[::-1], 0)
     # A first k-th score, from the vectors that look best in the strongest terms.
     strongest = order[:_STEP]
     partial = query[strongest] @ postings[strongest]
@@ -71,14 +72,21 @@ def max_score(query: np.ndarray, own_id: int, ids: np.ndarray, postings: np.ndar
     known = query @ postings[:, seeds]
     floor = np.partition(known, len(known) - k)[len(known) - k] if len(known) >= k else None
     alive = np.flatnonzero(ids != own_id)
-    partial = partial[alive]
-    for start in range(_STEP, len(order) + _STEP, _STEP):
+    essential = len(order)
+    if floor is not None:  # the fewest terms without which no vector reaches the k-th score
+        without = np.append(0, np.cumsum(least[order])) + rest
+        essential = int(np.argmax(without < floor)) if (without < floor).any() else len(order)
+    done = max(essential, min(_STEP, len(order)))
+    partial = partial[alive] + query[order[_STEP:done]] @ postings[np.ix_(order[_STEP:done], alive)]
+    while True:
         if floor is not None:
-            competitive = partial + rest[min(start, len(order))] >= floor
+            competitive = partial + rest[done] >= floor
             alive, partial = alive[competitive], partial[competitive]
-        terms = order[start : start + _STEP]
-        if len(terms):
-            partial = partial + query[terms] @ postings[np.ix_(terms, alive)]
+        terms = order[done : done + _STEP]
+        if not len(terms):
+            break
+        partial = partial + query[terms] @ postings[np.ix_(terms, alive)]
+        done += len(terms)
     best = _best(partial, ids[alive], k)
     return ids[alive][best], partial[best]
 

@@ -153,6 +153,28 @@ def test_a_changed_notice_is_found_across_diagonals(spark):
     assert (r.labels, r.base_labels, r.n_base) == ("mit", "", 0) and 0.8 <= r.score < 1
 
 
+def test_a_long_license_with_changed_words_is_found(spark):
+    words = [f"term{i}" for i in range(300)]
+    notices, text = {" ".join(words): "long"}, list(words)
+    for i in range(15, 300, 30):
+        text[i] = "changed"
+    rows = [(1, "see " + " ".join(text)), (2, " ".join(words[:200])), (3, None)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices=notices)
+    assert {r.doc_id: r.labels for r in found.collect()} == {1: "long", 2: "", 3: ""}
+
+
+def test_phrases_equal_brute_force(docs, rows):
+    found = {r.doc_id: r for r in license_scan.scan_licenses(docs, phrases={"a b": "x", "one two one": "y"}).collect()}
+    for i, text, *_ in rows:
+        text = re.sub("[A-Z]", lambda m: m.group().lower(), text or "")
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
+        places = [k for k in range(len(words)) for phrase in (["a", "b"], ["one", "two", "one"])
+                  if words[k : k + len(phrase)] == phrase]
+        r = found[i]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (
+            len(words), len(places), min(places, default=None), max(places, default=None))
+
+
 def test_mix(docs, rows, empty):
     sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     found = mixing.with_taken(sizes, mixing.mixing_plan(sizes)).collect()
@@ -178,11 +200,14 @@ def test_mix(docs, rows, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
-def test_packing_round_trip(docs, rows, empty):
+def test_packing_round_trip(spark, docs, rows, empty):
     import os
 
     from tokenizers import Tokenizer
 
+    odd = [(9001, "a <|ENDOFTEXT|> b"), (9002, "x<|endoftext|>Y <|"), (9003, "<|startoftext|>")]
+    rows = rows + [(i, text, None, "", "", "") for i, text in odd]
+    docs = docs.union(spark.createDataFrame(rows[-3:], SCHEMA))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     found, filled = packing.pack_corpus(docs).collect(), defaultdict(list)
     pieces = {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in found}
@@ -202,6 +227,8 @@ def test_packing_round_trip(docs, rows, empty):
             end += length
         assert end <= 4096
     assert packing.pack_corpus(empty).count() == 0
+    lengths = spark.createDataFrame([(1, 0, 5), (2, 0, 9)], "doc_id long, piece int, length long")
+    assert [packing.pack(lengths, 2).count() for _ in range(2)] == [2, 2]  # the pieces stay as they were
 
 
 @pytest.mark.parametrize("rule", ["norm", "dot"])
