@@ -30,34 +30,53 @@ _CACHED_WORDS = 400_000
 _GROUP = 8192
 
 
-class WordIds(dict):
-    """Token ids of words as little-endian 32-bit numbers, encoded when first asked for."""
+class WordIds:
+    """Token ids of words as little-endian 32-bit numbers.  Unknown words of a text are encoded together."""
+
+    _BETWEEN = b"\x01"
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b",", b".") and word[:-1].isalpha():  # letters and marks never share a token
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
+        self.known: dict[bytes, bytes] = {}
+        self.between = self._encode(self._BETWEEN)
+
+    def _encode(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, words: set[bytes]) -> None:
+        marked = {word for word in words if word[-1:] in (b",", b".") and word[:-1].isalpha()}
+        plain = ((words - marked) | {word[:-1] for word in marked} | {b",", b"."}).difference(self.known)
+        joined = [word for word in plain if self._BETWEEN not in word and b"<|" not in word]
+        if len(self.between) == 1 and len(joined) > 1:
+            ids = self._encode((b" " + self._BETWEEN + b" ").join(joined))
+            ends = np.append(np.flatnonzero(ids == self.between[0]), len(ids)).tolist()
+            body, start = ids.tobytes(), 0
+            for word, end in zip(joined, ends):
+                self.known[word] = body[4 * start : 4 * end]
+                start = end + 1
+            plain = plain.difference(joined)
+        for word in plain:
+            self.known[word] = self._encode(word).tobytes()
+        for word in marked:  # letters and marks never share a token
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
 
     def text(self, text: bytes) -> bytes:
         """The ids of a whole text.  The tokenizer drops white space and case, so words stand alone.
 
         Only special tokens (``<|...|>``) are told apart by their case.
         """
-        if len(self) > _CACHED_WORDS:
-            self.clear()
+        if len(self.known) > _CACHED_WORDS:
+            self.known.clear()
         if b"<|" not in text:
             text = text.lower()
-        return b"".join(map(self.__getitem__, text.replace(b"\n", b" ").split(b" ")))
+        words = text.replace(b"\n", b" ").split(b" ")
+        unknown = set(words).difference(self.known)
+        if unknown:
+            self._learn(unknown)
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
