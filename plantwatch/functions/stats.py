@@ -24,3 +24,21 @@ def exact_mean(value: Column) -> Column:
         .when((F.count(dec) == F.count(value)) & exact.isNotNull(), exact)
         .otherwise(F.avg(value))
     )
+
+
+def mean_parts(value: Column) -> list[Column]:
+    """Partial sums of a double column that ``mean_of_parts`` combines into its exact mean."""
+    dec = value.try_cast(EXACT)
+    return [F.count_if(F.isnan(value)).alias("_nans"), F.try_sum(dec).alias("_exact"), F.count(dec).alias("_n_exact"),
+            F.sum(value).alias("_sum"), F.count(value).alias("_n")]
+
+
+def mean_of_parts() -> Column:
+    """The mean over groups of ``mean_parts``, equal to ``exact_mean`` over their rows."""
+    whole = (F.sum("_n_exact") == F.sum("_n")) & (F.count_if(F.col("_exact").isNull() & (F.col("_n") > 0)) == 0)
+    exact = (F.try_sum("_exact") / F.sum("_n")).cast("double")
+    return (
+        F.when(F.sum("_nans") > 0, F.lit(float("nan")))
+        .when(whole & exact.isNotNull(), exact)
+        .otherwise(F.sum("_sum") / F.sum("_n"))
+    )

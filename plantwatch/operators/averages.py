@@ -15,7 +15,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.functions.stats import exact_mean
+from plantwatch.functions.stats import exact_mean, mean_of_parts, mean_parts
 from plantwatch.schemas import AVERAGE_COLUMNS
 
 DEFAULT_ORDER = ("event_time", "partition", "offset")
@@ -51,10 +51,16 @@ def window_averages(
 
 
 def sliding_averages(readings: DataFrame, width: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
-    """Averages over sliding windows: each reading counts in width/slide windows."""
+    """Averages over sliding windows: each reading counts in width/slide windows.
+
+    ``width`` is a multiple of ``slide``.  Readings are summed once per pane, a
+    stretch of ``slide``, and only these sums are dealt to the windows over them.
+    """
+    panes = readings.groupBy("machine_id", "sensor_type", F.window("event_time", slide)["start"].alias("pane")).agg(
+        F.count(F.lit(1)).alias("n_pane"), *mean_parts(F.col("value")))
     return (
-        readings.groupBy("machine_id", "sensor_type", F.window("event_time", width, slide).alias("w"))
-        .agg(exact_mean(F.col("value")).alias("avg_value"), F.count(F.lit(1)).alias("n_readings"))
+        panes.groupBy("machine_id", "sensor_type", F.window("pane", width, slide).alias("w"))
+        .agg(mean_of_parts().alias("avg_value"), F.sum("n_pane").alias("n_readings"))
         .select("machine_id", "sensor_type",
                 F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "avg_value", "n_readings")

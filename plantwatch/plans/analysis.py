@@ -10,7 +10,7 @@ from plantwatch.config import DEFAULT_CONFIG
 from plantwatch.operators import alert_topic, health, ingest, outputs, registry, sensors, series, throughput
 from plantwatch.plans.monitoring import readings, threshold_alerts, window_averages
 from plantwatch.session import new_work_dir
-from plantwatch.sources import stores, tables
+from plantwatch.sources import stored_topic, stores, tables
 
 CFG = DEFAULT_CONFIG
 
@@ -46,7 +46,18 @@ def heavy_hitter_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return outputs.publish_readings(readings(spark, folder))
+    """The valid readings published to a stored topic, read back from it."""
+    path = f"{new_work_dir(spark, 'published')}/topic"
+    stored_topic.topic_sink(path)(outputs.publish_readings(readings(spark, folder)), 0)
+    return stored_topic.read_records(spark, path).select("key", "value", "timestamp")
+
+
+def topic_repartition(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings topic copied into one with twice as many partitions, read back from the copy."""
+    records = tables.sensor_records(spark, folder)
+    twice = 2 * records.select("partition").distinct().count()
+    return stored_topic.copy_topic(records, f"{new_work_dir(spark, 'topic-copy')}/topic", twice).select(
+        "partition", "offset", "source_partition", "source_offset", "key", "value", "timestamp")
 
 
 # --- per-sensor analyses --------------------------------------------------

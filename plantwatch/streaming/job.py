@@ -85,7 +85,8 @@ class JobPaths:
 
 @dataclass
 class JobOptions:
-    """``partitions``: how many the topic has, to wait for the slowest of them; without it, the
+    """``alert_sink`` publishes keyed alert records, given with the number of their micro-batch; ``alert_servers``
+    names a broker instead.  ``partitions``: how many the topic has, to wait for the slowest of them; without it, the
     watermark follows the fastest, and readings of partitions that lag behind are dropped as late."""
 
     cfg: MonitoringConfig = DEFAULT_CONFIG
@@ -93,6 +94,7 @@ class JobOptions:
     trigger: dict = field(default_factory=lambda: {"processingTime": "5 seconds"})
     sample_transport: object | None = None
     alert_servers: str | None = None
+    alert_sink: Callable[[DataFrame, int], None] | None = None
     print_lines: bool = True
 
 
@@ -187,6 +189,8 @@ class MonitoringJob:
         def deliver(batch: DataFrame, batch_id: int) -> None:
             # One task per machine keeps its alerts in window order on the topic.
             batch = batch.repartition("machine_id").sortWithinPartitions("machine_id", "window_start").persist()
+            if opt.alert_sink:
+                opt.alert_sink(outputs.alert_topic_records(batch).withColumnRenamed("window_start", "timestamp"), batch_id)
             if opt.alert_servers:
                 from plantwatch.sources.kafka import with_window_header, write_records
                 write_records(with_window_header(outputs.alert_topic_records(batch)), opt.alert_servers,

@@ -5,6 +5,7 @@ import json
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,23 @@ def test_compaction_keeps_every_row_in_one_file_per_date(spark, tmp_path):
     assert before > 3
 
 
+# --- averages -------------------------------------------------------------------
+
+def test_sliding_windows_from_panes_equal_direct_sums(spark):
+    values = [("a", 0, 0.1), ("a", 9, 0.2), ("a", 10, 0.3), ("a", 59, 1e300), ("a", 130, NAN), ("a", 131, 1.0),
+              ("b", 61, 0.1), ("b", 62, 0.2)]
+    readings = spark.createDataFrame([(m, "PRESSURE", at(s), x) for m, s, x in values],
+                                     "machine_id string, sensor_type string, event_time timestamp, value double")
+    expected = []
+    for machine in "ab":
+        for start in range(-50, 140, 10):
+            inside = [x for m, s, x in values if m == machine and start <= s < start + 60]
+            if inside:
+                mean = NAN if any(x != x for x in inside) else float(sum(Decimal(repr(x)) for x in inside) / len(inside))
+                expected.append((machine, "PRESSURE", float(start), start + 60.0, mean, len(inside)))
+    assert str(rows_of(averages.sliding_averages(readings))) == str(sorted(expected, key=str))
+
+
 # --- alerts ---------------------------------------------------------------------
 
 def test_episodes_pair_each_open_with_the_next_close(spark):

@@ -1,5 +1,6 @@
 """Streaming runs agree with the batch operators on closed windows."""
 
+import json
 from datetime import timedelta
 
 import pytest
@@ -9,13 +10,14 @@ from plantwatch.operators import alerts, averages, health, ingest
 from plantwatch.plans import streams
 from plantwatch.schemas import ALERT_COLUMNS, AVERAGE_COLUMNS, HEALTH_COLUMNS
 from plantwatch.sources import tables
+from plantwatch.sources.stored_topic import read_records
 from plantwatch.streaming.job import job_outputs
 
 
 @pytest.fixture(scope="module")
 def replayed(spark, small_dir):
     paths = streams.replay_into_job(spark, small_dir, n_slices=3)
-    return job_outputs(spark, paths)
+    return job_outputs(spark, paths) | {"alert_topic": read_records(spark, f"{paths.root}/alert_topic")}
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +51,14 @@ def test_stream_alerts_match_batch(replayed, batch):
     assert _rows(replayed["alerts"], ALERT_COLUMNS) == _rows(expected, ALERT_COLUMNS)
 
 
+def test_alerts_are_published_once_and_in_order(replayed):
+    found = replayed["alert_topic"].orderBy("partition", "offset").collect()
+    alerts_ = replayed["alerts"].orderBy("machine_id", "window_start").collect()
+    by_machine = lambda rows: {key: [x for k, x in rows if k == key] for key in {k for k, _ in rows}}
+    assert by_machine([(bytes(r.key).decode(), json.loads(bytes(r.value))["isAlertState"]) for r in found]) == \
+        by_machine([(r.machine_id, r.is_alert) for r in alerts_])
+
+
 def test_stream_health_matches_batch(replayed, batch):
     scores = health.health_scores(batch["averages"]).where(F.col("window_end") <= F.lit(batch["W"]))
     assert _rows(replayed["health"].where(F.col("window_end") <= F.lit(batch["W"])), HEALTH_COLUMNS) \
