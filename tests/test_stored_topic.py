@@ -65,3 +65,18 @@ def test_a_copy_keeps_keys_together_and_in_order(spark, small_dir, tmp_path, mon
     assert all(found == list(range(len(found))) for found in offsets.values())
     assert all(len(found) == 1 for found in places.values())
     assert all(found == sorted(found) for found in order.values())
+
+
+def test_the_job_script_reads_a_stored_topic(spark, small_dir, tmp_path):
+    import monitor
+
+    topic, root = str(tmp_path / "topic"), str(tmp_path / "job")
+    source = tables.sensor_records(spark, small_dir)
+    S.append_records(source.drop("topic", "timestampType").withColumnRenamed("offset", "old"), topic, 0, ["old"])
+    partitions = source.select("partition").distinct().count()
+    monitor.main(["--root", root, "--stored-topic", topic, "--starting-offsets", "earliest", "--once", "--quiet",
+                  "--partitions", str(partitions)])
+    stored = spark.read.parquet(f"{root}/tables/classified")
+    assert stored.count() == source.count()
+    assert spark.read.parquet(f"{root}/tables/averages").count() > 0
+    assert S.read_records(spark, f"{root}/alert_topic").count() == spark.read.parquet(f"{root}/tables/alerts").count()
