@@ -6,19 +6,44 @@ position), so the result does not depend on arrival order after a shuffle.
 The aggregate is partial/final: each task combines its own rows before the
 shuffle, so a sensor that floods the topic still sends one partial row per
 window and task.
+
+Spark aggregates by hashing only while a group's intermediate values have a
+fixed width, and sorts all rows otherwise.  Stored readings are therefore
+averaged per sensor first, with a number for the place of a reading in the
+order; only these few rows are searched for the representative sensor, a text.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions.stats import exact_mean, mean_of_parts, mean_parts
+from plantwatch.functions.timecols import interval_micros
 from plantwatch.schemas import AVERAGE_COLUMNS
 
 DEFAULT_ORDER = ("event_time", "partition", "offset")
+_WIDEST_PLACE = 1 << 32  # microseconds whose places in the order fit a decimal of 38 digits
+
+
+def _place_in_window(width: str) -> Column:
+    """A number that orders a window's readings by event time, then partition, then offset."""
+    time = F.pmod(F.unix_micros("event_time"), F.lit(interval_micros(width)))
+    high = time * F.lit(1 << 31) + F.col("partition")
+    return (high.cast("decimal(19,0)") * F.lit(Decimal(1 << 63)) + F.col("offset")).cast("decimal(38,0)")
+
+
+def _averages_by_hashing(readings: DataFrame, width: str) -> DataFrame:
+    keys = ["machine_id", "sensor_type", "window"]
+    sensors = readings.groupBy(*keys[:2], F.window("event_time", width).alias("window"), "sensor_id").agg(
+        F.min(_place_in_window(width)).alias("_place"), F.count(F.lit(1)).alias("_rows"),
+        F.max("reading_ts").alias("_last"), *mean_parts(F.col("value")))
+    return sensors.groupBy(*keys).agg(
+        F.min_by("sensor_id", "_place").alias("sensor_id"), mean_of_parts().alias("avg_value"),
+        F.sum("_rows").alias("n_readings"), F.max("_last").alias("last_ts"))
 
 
 def window_averages(
@@ -34,18 +59,17 @@ def window_averages(
     time; sensor_id belongs to the earliest reading by ``order_cols``.
     With ``keep_window`` the ``window`` struct stays for chained windows.
     """
-    order = F.struct(*[F.col(c) for c in order_cols])
-    agg = (
-        readings.groupBy("machine_id", "sensor_type", F.window(time_col, width).alias("window"))
-        .agg(
-            F.min_by("sensor_id", order).alias("sensor_id"),
+    plain = (time_col, tuple(order_cols)) == ("event_time", DEFAULT_ORDER)
+    if plain and not readings.isStreaming and interval_micros(width) <= _WIDEST_PLACE:
+        agg = _averages_by_hashing(readings, width)
+    else:  # a stream keeps one state per window, not another per sensor
+        agg = readings.groupBy("machine_id", "sensor_type", F.window(time_col, width).alias("window")).agg(
+            F.min_by("sensor_id", F.struct(*order_cols)).alias("sensor_id"),
             exact_mean(F.col("value")).alias("avg_value"),
             F.count(F.lit(1)).alias("n_readings"),
             F.max("reading_ts").alias("last_ts"),
         )
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("window_end", F.col("window.end"))
-    )
+    agg = agg.withColumn("window_start", F.col("window.start")).withColumn("window_end", F.col("window.end"))
     cols = list(AVERAGE_COLUMNS) + (["window"] if keep_window else [])
     return agg.select(*cols)
 

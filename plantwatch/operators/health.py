@@ -50,6 +50,21 @@ def health_scores(averages: DataFrame, health: HealthRules = HealthRules()) -> D
     return scores_from_penalties(health_penalties(averages, health), health).select(*HEALTH_COLUMNS)
 
 
+def scores_from_samples(samples: DataFrame, metric_name: str = "sensor_stats",
+                        health: HealthRules = HealthRules()) -> DataFrame:
+    """Health scores from the window averages that the metrics store keeps.
+
+    ``samples`` has one row per series and time.  A sample counts in the health
+    window holding its own time, as the store keeps no window times; one
+    without a machine or type label counts nowhere.
+    """
+    machine, kind = F.col("labels")["machineId"], F.col("labels")["metricType"]
+    averages = samples.where((F.col("metric") == metric_name) & machine.isNotNull() & kind.isNotNull()).select(
+        F.lower(machine).alias("machine_id"), kind.alias("sensor_type"),
+        F.timestamp_millis("ts_ms").alias("window_start"), F.col("value").alias("avg_value"))
+    return health_scores(averages, health)
+
+
 def health_of_windows_with(some: DataFrame, readings: DataFrame, average_window: str = "10 seconds",
                            health: HealthRules = HealthRules()) -> DataFrame:
     """Health scores, over all ``readings``, of only those windows that hold a reading of ``some``."""

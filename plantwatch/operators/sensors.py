@@ -143,11 +143,9 @@ def sensor_drift(readings: DataFrame) -> DataFrame:
 def type_correlation(averages: DataFrame) -> DataFrame:
     """Pearson correlation of each machine's temperature and vibration averages
     of the same window."""
-    t = averages.where((F.col("sensor_type") == "TEMPERATURE") & ~F.isnan("avg_value")) \
-        .select("machine_id", "window_start", F.col("avg_value").alias("_t"))
-    v = averages.where((F.col("sensor_type") == "VIBRATION") & ~F.isnan("avg_value")) \
-        .select("machine_id", "window_start", F.col("avg_value").alias("_v"))
-    pairs = t.join(v, ["machine_id", "window_start"])
+    of_type = lambda name: F.max(F.when((F.col("sensor_type") == name) & ~F.isnan("avg_value"), F.col("avg_value")))
+    pairs = averages.groupBy("machine_id", "window_start").agg(
+        of_type("TEMPERATURE").alias("_t"), of_type("VIBRATION").alias("_v")).dropna(subset=["_t", "_v"])
     agg = pairs.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("n_windows"), F.corr("_t", "_v").alias("_corr"),
         F.var_samp("_t").alias("_vt"), F.var_samp("_v").alias("_vv"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantwatch.config import DEFAULT_CONFIG
-from plantwatch.operators import alert_topic, health, ingest, outputs, registry, sensors, series, throughput
+from plantwatch.operators import alert_topic, delivery, health, ingest, outputs, registry, sensors, series, throughput
 from plantwatch.plans.monitoring import readings, threshold_alerts, window_averages
 from plantwatch.session import new_work_dir
 from plantwatch.sources import stored_topic, stores, tables
@@ -45,6 +45,11 @@ def heavy_hitter_keys(spark: SparkSession, folder: str) -> DataFrame:
     return throughput.heavy_hitter_keys(tables.sensor_records(spark, folder), 0.01)
 
 
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings lost or repeated on their way to the topic, per producer, to know how far averages can be trusted."""
+    return delivery.delivery_audit(tables.sensor_records(spark, folder), tables.record_producers(spark, folder))
+
+
 def publish_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The valid readings published to a stored topic, read back from it."""
     path = f"{new_work_dir(spark, 'published')}/topic"
@@ -186,6 +191,14 @@ def health_history_compaction(spark: SparkSession, folder: str, files_per_date:
     return stores.compact_history(spark, root)
 
 
+def health_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The windows added to the logged history from the averages that the metrics store kept."""
+    root = new_work_dir(spark, "health-log")
+    stores.store_history(tables.health_log(spark, folder), root)
+    scores = health.scores_from_samples(sample_dedup(spark, folder), CFG.metric_name, CFG.health)
+    return stores.add_missing_scores(scores, root)
+
+
 # --- metric samples -------------------------------------------------------
 
 def metric_samples(spark: SparkSession, folder: str) -> DataFrame:

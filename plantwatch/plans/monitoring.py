@@ -16,11 +16,13 @@ from plantwatch.functions.timecols import floor_time
 from plantwatch.operators import alerts as alert_ops
 from plantwatch.operators import averages as avg_ops
 from plantwatch.operators import health as health_ops
+from plantwatch.operators import incidents
 from plantwatch.operators import ingest as ingest_ops
 from plantwatch.operators import report as report_ops
 from plantwatch.session import new_work_dir
 from plantwatch.sources import history
 from plantwatch.sources import tables
+from plantwatch.sources.stores import kept
 
 CFG = DEFAULT_CONFIG
 
@@ -105,14 +107,12 @@ def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_threshold_crossings(spark: SparkSession, folder: str) -> DataFrame:
-    r = readings(spark, folder)
-    return alert_ops.raw_threshold_crossings(
-        r, avg_ops.window_averages(r, CFG.average_window), CFG.alerts, CFG.average_window)
+    return alert_ops.raw_threshold_crossings(readings(spark, folder), CFG.alerts, CFG.average_window)
 
 
 def alert_health_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each alert open with the machine's health score of the same health window."""
-    averages = window_averages(spark, folder)
+    averages = kept(window_averages(spark, folder), "averages")
     opens = alert_ops.threshold_alerts(averages, CFG.alerts).where(F.col("is_alert"))
     scores = health_ops.health_scores(averages, CFG.health)
     opens = opens.select("machine_id", "window_start", "avg_value",
@@ -123,6 +123,13 @@ def alert_health_join(spark: SparkSession, folder: str) -> DataFrame:
         "machine_id", "window_start", "avg_value", "health_window_start", "score", "status", "n_metrics")
 
 
+def machine_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per stretch of alerts and poor health of a machine, so that those on call get one case."""
+    averages = kept(window_averages(spark, folder), "averages")
+    return incidents.machine_incidents(
+        alert_ops.alert_episodes(averages, CFG.alerts), health_ops.health_scores(averages, CFG.health))
+
+
 def average_lines(spark: SparkSession, folder: str) -> DataFrame:
     return window_averages(spark, folder).select(text.average_line().alias("line"))
 

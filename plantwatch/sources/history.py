@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.functions.timecols import utc_date
-from plantwatch.session import list_names, new_work_dir
-from plantwatch.sources.stores import newest_version, next_version
+from plantwatch.session import list_names
+from plantwatch.sources.stores import kept, newest_version, next_version
 
 _KEY = ["machine_id", "window_start"]
 _VALUES = ["score", "status", "n_metrics"]
@@ -26,12 +26,6 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 
 
-def _kept(df: DataFrame, purpose: str) -> DataFrame:
-    folder = f"{new_work_dir(df.sparkSession, purpose)}/table"
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def merge_scores(scores: DataFrame, path: str) -> DataFrame:
     """Put health scores into the history and return the rows that this changed.
 
@@ -40,7 +34,7 @@ def merge_scores(scores: DataFrame, path: str) -> DataFrame:
     window) and after.  Merging the same scores again changes nothing.
     """
     spark = scores.sparkSession
-    fresh = _kept(scores.select(*_KEY, "window_end", *_VALUES, utc_date(F.col("window_start")).alias("date")), "scores")
+    fresh = kept(scores.select(*_KEY, "window_end", *_VALUES, utc_date(F.col("window_start")).alias("date")), "scores")
     on_dates = lambda df, dates: df.where(F.col("date").isin(dates)) if dates else df.limit(0)
     dates = [r.date for r in fresh.select("date").distinct().collect()]  # as many as the days of the batch
     stored = on_dates(read_history(spark, path), dates)
@@ -48,14 +42,14 @@ def merge_scores(scores: DataFrame, path: str) -> DataFrame:
     same = F.col("known").isNotNull()
     for column in _VALUES:
         same &= F.col(column).eqNullSafe(F.col(f"old_{column}"))
-    changes = _kept(fresh.join(old, [*_KEY, "date"], "left").where(~same).drop("known"), "changed-scores")
+    changes = kept(fresh.join(old, [*_KEY, "date"], "left").where(~same).drop("known"), "changed-scores")
 
     touched = [r.date for r in changes.select("date").distinct().collect()]
     if touched:
         columns = [*_KEY, "window_end", *_VALUES, "date"]
         unchanged = on_dates(stored, touched).join(changes.select(*_KEY, "date"), [*_KEY, "date"], "left_anti")
         # Kept aside first, as the dates to be replaced are read here.
-        new = _kept(unchanged.select(*columns).union(changes.select(*columns)), "history-dates")
+        new = kept(unchanged.select(*columns).union(changes.select(*columns)), "history-dates")
         new.hint("rebalance", F.col("date")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
     return changes.select(*_KEY, *(f"old_{c}" for c in _VALUES), *_VALUES)

@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 
 from plantwatch.functions.timecols import utc_date
 from plantwatch.operators import series
-from plantwatch.session import list_names, path_exists
+from plantwatch.session import list_names, new_work_dir, path_exists
 
 HOUR_MS = 3_600_000
 SAMPLE_SCHEMA = ("series_key string, metric string, labels map<string,string>, ts_ms long, value double, "
                  "n_copies long, name string, hour_ms long")
 
 
+def kept(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows, written once to the shared work folder and read from there."""
+    folder = f"{new_work_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def load_samples(samples: DataFrame, path: str) -> None:
     """Store deduplicated samples by metric name and epoch-aligned hour.
 
@@ -83,3 +90,22 @@ def compact_history(spark: SparkSession, root: str) -> DataFrame:
     old = spark.read.parquet(newest_version(spark, root))
     old.repartition("date").write.partitionBy("date").parquet(next_version(spark, root))
     return spark.read.parquet(newest_version(spark, root)).select("*", F.col("_metadata.file_path").alias("file"))
+
+
+def add_missing_scores(scores: DataFrame, root: str) -> DataFrame:
+    """Add to the history the windows that it lacks, and return these.
+
+    ``scores`` has one row per machine and window.  Rows of the history stay as
+    they are, and only the dates of ``scores`` are read.  A run that stops
+    midway is completed by the next one; after that, nothing is missing.
+    """
+    spark, path = scores.sparkSession, newest_version(scores.sparkSession, root)
+    fresh = kept(scores.withColumn("date", utc_date(F.col("window_start"))), "scores")
+    dates = [r.date for r in fresh.select("date").distinct().collect()]  # as many as the days of the batch
+    known = spark.read.parquet(path).where(F.col("date").isin(dates)).select(
+        F.lower("machine_id").alias("machine_id"), "window_start")
+    missing = kept(fresh.join(known, ["machine_id", "window_start"], "left_anti"), "missing-scores")
+    columns = ["machine_id", "window_start", "score", "status", "n_metrics"]
+    missing.select(*columns, F.current_timestamp().alias("written_at"), "date") \
+        .write.mode("append").partitionBy("date").parquet(path)
+    return missing.select(*columns)

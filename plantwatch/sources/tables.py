@@ -18,6 +18,7 @@ _COLUMNS = {
     "inspections": ["inspection_id", "sensor_id", "machine_id", "inspected_at", "faulty", "note"],
     "alert_appends": ["topic", "partition", "offset", "appended_at"],
     "health_log": ["machine_id", "window_start", "score", "status", "n_metrics", "written_at"],
+    "record_producers": ["topic", "partition", "offset", "producer_id", "producer_seq"],
     "events": ["event_id", "ts", "user_id", "event_type", "value", "props"],
 }
 
@@ -75,6 +76,11 @@ def alert_appends(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "alert_appends")
 
 
+def record_producers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which producer sent each record of the readings topic, and the number that it gave the reading."""
+    return read_table(spark, folder, "record_producers")
+
+
 def health_log(spark: SparkSession, folder: str) -> DataFrame:
     """Health scores as earlier runs appended them."""
     return read_table(spark, folder, "health_log")

@@ -140,7 +140,7 @@ def test_backtest_equals_the_rules_at_each_threshold(spark):
 def test_raw_crossings_are_windows_whose_average_stays_low(spark):
     r = readings(spark, [(0, "s", "a", "TEMPERATURE", 99), (1, "s", "a", "TEMPERATURE", 80),
                          (10, "s", "a", "TEMPERATURE", 99), (20, "s", "a", "PRESSURE", 99)])
-    assert rows_of(alerts.raw_threshold_crossings(r, averages.window_averages(r))) == [("a", 0, 1, 99.0, 89.5)]
+    assert rows_of(alerts.raw_threshold_crossings(r)) == [("a", 0, 1, 99.0, 89.5)]
 
 
 def test_alert_topic_reports(spark):
