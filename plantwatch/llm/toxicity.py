@@ -10,6 +10,7 @@ bytes, which catches inflected forms.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,7 @@ def _feature_counts(examples: DataFrame) -> np.ndarray:
     """In how many clean and toxic documents each feature occurs; the last entries count the documents."""
     size = 1 << _BITS
 
-    def count(batches):
+    def tally(batches):
         total = np.zeros((2, size + 1), np.int32)
         for batch in batches:
             label = batch["label"].to_numpy(zero_copy_only=False) > 0
@@ -92,27 +93,30 @@ def _feature_counts(examples: DataFrame) -> np.ndarray:
             total[:, size] += np.bincount(label, minlength=2)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
 
-    counts = examples.repartition(8).mapInArrow(count, "counts binary")
+    counts = examples.repartition(8).mapInArrow(tally, "counts binary")
     return sum(np.frombuffer(row.counts, np.int32).reshape(2, -1).astype(np.int64) for row in counts.toLocalIterator())
 
 
-def _telling(counts: np.ndarray, limit: int) -> np.ndarray:
+def _telling(counts: np.ndarray, least: float) -> np.ndarray:
     """The features that occur in toxic documents far more often than in clean ones."""
     clean, toxic = counts[0, :-1] + 0.5, counts[1, :-1] + 0.5
     n_clean, n_toxic = counts[0, -1] + 1, counts[1, -1] + 1
     odds = np.log(toxic / n_toxic) - np.log(clean / n_clean)
     strength = odds / np.sqrt(1 / toxic + 1 / clean)
-    best = np.argsort(-strength, kind="stable")[:limit]
-    return np.sort(best[(strength[best] > 2) & (toxic[best] > 1)])
+    return np.flatnonzero((strength > least) & (toxic > 1))
 
 
-def fit_toxicity(examples: DataFrame, max_features: int = 4096, steps: int = 300,
-                 penalty: float = 0.002) -> ToxicityModel:
+def fit_toxicity(examples: DataFrame, least_strength: float = 2.5, penalty: float = 0.002,
+                 tolerance: float = 1e-4, patience: int = 20) -> ToxicityModel:
     """Fit to a bounded table of ``text`` and ``label`` (1: toxic).
 
-    Only sentences with telling words travel to the driver.
+    Features count whose log odds of toxic against clean documents exceed
+    ``least_strength`` standard errors.  Only sentences with such words travel
+    to the driver.  Fitting ends when
+    ``patience`` steps in a row have not lowered the loss by the share
+    ``tolerance``; the best weights found are returned.
     """
-    chosen = _telling(_feature_counts(examples), max_features)
+    chosen = _telling(_feature_counts(examples), least_strength)
     column = np.full(1 << _BITS, -1, np.int32)
     column[chosen] = np.arange(len(chosen))
 
@@ -142,9 +146,17 @@ def fit_toxicity(examples: DataFrame, max_features: int = 4096, steps: int = 300
     weights = np.zeros(len(chosen) + 1)
     weights[-1] = -6.0
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, steps + 1):
+    best, lowest, since = weights.copy(), np.inf, 0
+    for step in count(1):
         z = np.bincount(inverse, weights[used], len(bag)) + weights[-1]
         total = np.bincount(bag, np.logaddexp(0, z), len(n)) + plain * np.logaddexp(0, weights[-1])
+        likely = -np.log(-np.expm1(-np.maximum(total, 1e-6)))
+        loss = np.where(label > 0, likely, total).sum() + penalty / 2 * (weights[:-1] ** 2).sum()
+        since = 0 if loss < lowest * (1 - tolerance) - 1e-6 * len(n) else since + 1
+        if loss < lowest:
+            best, lowest = weights.copy(), loss
+        if since == patience:
+            return ToxicityModel(best[:-1], column, float(best[-1]))
         slope = np.where(label > 0, -1 / np.expm1(np.clip(total, 1e-6, 50)), 1.0)
         at = slope[bag] * np.exp(-np.logaddexp(0, -z))
         gradient = np.append(np.bincount(used, at[inverse], len(chosen)),
@@ -152,15 +164,26 @@ def fit_toxicity(examples: DataFrame, max_features: int = 4096, steps: int = 300
         gradient[:-1] += penalty * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return ToxicityModel(weights[:-1], column, float(weights[-1]))
+
+
+def _within(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """A random share of the examples, the same on every run, with at most ``max_bytes`` of text."""
+    part, chosen, size = F.pmod(F.xxhash64("doc_id", F.lit("bytes")), F.lit(1024)), [], 0
+    parts = examples.groupBy(part.alias("part")).agg(F.sum(F.octet_length("text")).alias("size")).orderBy("part").collect()
+    for row in parts:
+        if size + (row["size"] or 0) <= max_bytes:
+            chosen, size = [*chosen, row.part], size + (row["size"] or 0)
+    return examples if len(chosen) == len(parts) else examples.filter(part.isin(chosen))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out, threshold: float = 0.7,
-                    max_examples: int = 30_000) -> DataFrame:
+                    max_examples: int = 30_000, max_bytes: int = 1 << 28) -> DataFrame:
     """Learn from ``labels`` (``doc_id``, ``toxic``) and score every whole text.
 
     Rows of ``labels`` for which ``held_out`` is true are never learned from,
-    and of the others a random sample of ``max_examples``.  Returns ``doc_id``,
+    and of the others a random sample of at most about ``max_examples`` texts and
+    at most ``max_bytes`` of text.  Repeated rows are scored, and learned from,
+    like any others.  Returns ``doc_id``,
     ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on), and where the
     worst sentence lies: ``worst_start`` and ``worst_bytes`` in UTF-8 bytes.  A
     null or empty text has no sentence and scores 0; without labelled
@@ -168,7 +191,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out, threshold: flo
     """
     docs = docs.select("doc_id", "text")
     wanted = F.broadcast(labelled(labels, "toxic", held_out, max_examples))  # bounded by max_examples
-    examples = stored(docs.join(wanted, "doc_id").select("text", "label"), "toxicity-examples")
+    examples = stored(docs.join(wanted, "doc_id").select("doc_id", "text", "label"), "toxicity-examples")
+    examples = _within(examples, max_bytes)
     model = None if examples.isEmpty() else fit_toxicity(examples)
     model = docs.sparkSession.sparkContext.broadcast(model)
 

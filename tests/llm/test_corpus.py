@@ -319,6 +319,18 @@ def test_the_offending_sentence_is_located(spark):
     assert sum(hits) >= 0.95 * len(hits)
 
 
+def test_learning_stays_within_its_bytes_and_copes_with_clashing_columns(spark):
+    docs, labels = labelled_corpus(spark)
+    examples = docs.join(labels, "doc_id").select("doc_id", "text", F.col("toxic").cast("double").alias("label"))
+    size = lambda df: df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    assert 40_000 < size(toxicity._within(examples, 60_000)) <= 60_000 < size(examples)
+    assert toxicity._within(examples, 1 << 28).count() == examples.count()
+    odd = docs.withColumns({"score": F.lit("x"), "label": F.lit("y"), "toxic": F.lit("z"), "quality": F.lit("q")})
+    for score in (toxicity.toxicity_scores, quality.quality_scores):
+        twice = score(odd.union(odd), labels, F.lit(False)).groupBy("doc_id").agg(F.count("*"), F.count_distinct(F.round("score", 9)))
+        assert {tuple(r)[1:] for r in twice.collect()} == {(2, 1)}
+
+
 def test_words_end_with_their_text():
     data, offsets = texts.utf8(pa.array(["a b", None, "", "c", " d "]))
     starts, ends, first = texts.words(data, offsets)
