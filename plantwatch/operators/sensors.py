@@ -147,10 +147,11 @@ def type_correlation(averages: DataFrame) -> DataFrame:
     pairs = averages.groupBy("machine_id", "window_start").agg(
         of_type("TEMPERATURE").alias("_t"), of_type("VIBRATION").alias("_v")).dropna(subset=["_t", "_v"])
     agg = pairs.groupBy("machine_id").agg(
-        F.count(F.lit(1)).alias("n_windows"), F.corr("_t", "_v").alias("_corr"),
-        F.var_samp("_t").alias("_vt"), F.var_samp("_v").alias("_vv"))
-    ok = (F.col("n_windows") >= 3) & (F.col("_vt") > 0) & (F.col("_vv") > 0)
-    return agg.select("machine_id", "n_windows", F.when(ok, F.col("_corr")).alias("corr"))
+        F.count(F.lit(1)).alias("n_windows"), F.covar_samp("_t", "_v").alias("_cov"),
+        F.stddev_samp("_t").alias("_st"), F.stddev_samp("_v").alias("_sv"))
+    # Not F.corr, which divides by zero where one side is constant.
+    ok = (F.col("n_windows") >= 3) & (F.col("_st") > 0) & (F.col("_sv") > 0)
+    return agg.select("machine_id", "n_windows", F.when(ok, F.col("_cov") / F.col("_st") / F.col("_sv")).alias("corr"))
 
 
 def clock_skew_by_sensor(readings: DataFrame, device_offset: str = "+03:00") -> DataFrame:

@@ -149,3 +149,10 @@ def test_series_reports(spark):
     estimates = {(r.metric, r.label_name): round(r.est_distinct) for r in series.approx_label_cardinality(samples).collect()}
     assert estimates == {("sensor_stats", "machineId"): 2, ("sensor_stats", "metricType"): 1,
                          ("sensor_stats", "env"): 1, ("up", "job"): 1}
+
+
+def test_correlation_of_a_constant_side_is_null(spark):
+    temperatures = averages_df(spark, [("a", s, 20.5) for s in (0, 10, 20)])
+    vibrations = averages_df(spark, [("a", s, v) for s, v in ((0, 1), (10, 2), (20, 4))]).withColumn(
+        "sensor_type", F.lit("VIBRATION"))
+    assert rows_of(sensors.type_correlation(temperatures.union(vibrations))) == [("a", 3, None)]
