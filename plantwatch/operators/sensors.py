@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from plantwatch.config import SENSOR_TYPES
 from plantwatch.functions.timecols import floor_time, interval_micros, local_micros, offset_seconds
+from plantwatch.session import new_work_dir
+from plantwatch.sources.stores import kept
 
 MICROS = 1_000_000
+_BASELINE = ["n_kept", "mean", "spread", "low", "high"]
 
 
 def _finite(c: str = "value") -> Column:
@@ -252,52 +255,43 @@ def stuck_sensors(readings: DataFrame, min_run: int = 20, cell: str = "10 second
 def sensor_baseline_clipped(readings: DataFrame, sigmas: float = 3.0, min_values: int = 3) -> DataFrame:
     """Per-sensor mean and spread after repeated ``sigmas``-sigma clipping.
 
-    A value survives while it lies within ``sigmas`` deviations of every
-    round's mean so far, so a sensor's state is just its list of (mean,
-    deviation) pairs: one small row per sensor.  Values are held once per
-    distinct (sensor, value) with a multiplicity and read, never rewritten,
-    by each round's aggregate.  The small state is checkpointed (in
-    ``spark.checkpoint.dir``) every round to keep the plan short.
+    A cut keeps the values around the mean, so those kept so far lie between
+    two values, and a sensor's state is one small row: these two with the
+    count, mean and deviation.  Each round is one pass over the stored values
+    of the sensors that still change; whenever these have become few, their
+    values are stored apart.
     """
-    vals = readings.where(~F.isnan("value")).groupBy("sensor_id", "value").agg(
-        F.count(F.lit(1)).alias("_cnt"))
-    counts = vals.groupBy("sensor_id").agg(F.sum("_cnt").alias("n_values"))
-    vals = vals.join(counts.where(F.col("n_values") >= min_values).select("sensor_id"), "sensor_id") \
-        .checkpoint()
-    empty = F.array().cast("array<struct<m:double,s:double>>")
-    state = counts.where(F.col("n_values") >= min_values).select(
-        "sensor_id", "n_values", empty.alias("_hist"), F.lit(False).alias("_done"),
-        F.lit(0).alias("rounds"), F.lit(None).cast("long").alias("_left")).checkpoint()
-
-    def kept_stats(st: DataFrame) -> DataFrame:
-        j = vals.join(st.select("sensor_id", "_hist"), "sensor_id")
-        k = j.where(F.forall("_hist", lambda h: F.abs(F.col("value") - h["m"]) <= F.lit(sigmas) * h["s"]))
-        mean = k.groupBy("sensor_id").agg(
-            (F.sum(F.col("value") * F.col("_cnt")) / F.sum("_cnt")).alias("_m"), F.sum("_cnt").alias("_n"))
-        ss = k.join(mean, "sensor_id").groupBy("sensor_id", "_m", "_n").agg(
-            F.sum(F.col("_cnt") * (F.col("value") - F.col("_m")) ** 2).alias("_ss"))
-        return ss.select("sensor_id", "_m", "_n",
-                         F.when(F.col("_n") > 1, F.sqrt(F.col("_ss") / (F.col("_n") - 1))).alias("_s"))
-
-    for rnd in count(1):  # ends, as every further round drops a value
-        active = state.where(~F.col("_done"))
-        st = kept_stats(active)
-        # Survivors of this round's cut, to see whether it dropped anything.
-        nxt = active.join(st, "sensor_id").withColumn(
-            "_hist2", F.concat("_hist", F.array(F.struct(F.col("_m").alias("m"), F.col("_s").alias("s")))))
-        after = vals.join(nxt.select("sensor_id", "_hist2"), "sensor_id").where(
-            F.forall("_hist2", lambda h: F.abs(F.col("value") - h["m"]) <= F.lit(sigmas) * h["s"])
-        ).groupBy("sensor_id").agg(F.sum("_cnt").alias("_after"))
-        upd = nxt.join(after, "sensor_id", "left").select(
-            "sensor_id", "n_values", F.col("_hist2").alias("_hist"),
-            ((F.coalesce("_after", F.lit(0)) == F.col("_n")) | (F.coalesce("_after", F.lit(0)) < min_values))
-            .alias("_done"),
-            F.lit(rnd).alias("rounds"), F.coalesce("_after", F.lit(0)).alias("_left"))
-        state = state.where(F.col("_done")).unionByName(upd).checkpoint()
-        if state.where(~F.col("_done")).isEmpty():
+    spark = readings.sparkSession
+    stats = [F.count(F.lit(1)).alias("n_kept"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("spread"),
+             F.min("value").alias("low"), F.max("value").alias("high")]
+    states = new_work_dir(spark, "baselines")
+
+    def stored(state: DataFrame, number: int) -> DataFrame:
+        state.write.parquet(f"{states}/{number}")
+        return spark.read.schema(state.schema).parquet(f"{states}/{number}")
+
+    values = kept(readings.where(~F.isnan("value")).select("sensor_id", "value"), "baseline-values")
+    state = stored(values.groupBy("sensor_id").agg(*stats).where(F.col("n_kept") >= min_values).select(
+        "sensor_id", F.col("n_kept").alias("n_values"), *_BASELINE, F.lit(False).alias("done"), F.lit(0).alias("rounds")), 0)
+    # The rounded mean of equal values can differ from them, while their deviation is zero.
+    stays = F.col("value").between(F.col("low"), F.col("high")) & (
+        (F.col("low") == F.col("high")) | (F.abs(F.col("value") - F.col("mean")) <= F.lit(sigmas) * F.col("spread")))
+    n_stored = None
+    for number in count(1):  # ends, as every further round drops a value
+        active = state.where(~F.col("done"))
+        n_active = active.agg(F.sum("n_kept")).first()[0]
+        if n_active is None:
             break
-    final = kept_stats(state)
-    return state.join(final, "sensor_id").select(
-        "sensor_id", F.col("n_values").cast("long"), F.col("_n").cast("long").alias("n_kept"),
-        F.col("_m").alias("baseline_mean"), F.col("_s").alias("baseline_stddev"),
-        F.col("rounds").cast("int"))
+        if n_stored and n_active * 4 < n_stored:
+            values = kept(values.join(active.select("sensor_id"), "sensor_id", "left_semi"), "baseline-values")
+            n_stored = n_active
+        n_stored = n_stored or n_active
+        before = active.select("sensor_id", "n_values", F.col("n_kept").alias("n_before"), "mean", "spread", "low", "high")
+        after = values.join(before, "sensor_id").where(stays).select("sensor_id", "n_values", "n_before", "value") \
+            .groupBy("sensor_id", "n_values", "n_before").agg(*stats)
+        done = (F.col("n_kept") == F.col("n_before")) | (F.col("n_kept") < min_values)
+        state = stored(after.select("sensor_id", "n_values", *_BASELINE, done.alias("done"), F.lit(number).alias("rounds")),
+                       number)
+    mean = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.col("mean"))
+    return spark.read.schema(state.schema).option("recursiveFileLookup", "true").parquet(states).where("done").select(
+        "sensor_id", "n_values", "n_kept", mean.alias("baseline_mean"), F.col("spread").alias("baseline_stddev"), "rounds")

@@ -72,6 +72,25 @@ def test_baseline_drops_outliers_until_none_remain(spark):
         assert found[s] == (len(values[s]), len(kept), pytest.approx(mean), pytest.approx(spread), rounds)
 
 
+def test_baseline_rounds_take_few_jobs(spark):
+    values = [50.0 + i % 5 for i in range(200)] + [10.0 ** i for i in range(3, 9)]
+    rows = readings(spark, [(i, "s", "a", "PRESSURE", v) for i, v in enumerate(values)])
+    spark.sparkContext.setJobGroup("baseline", "baseline")
+    try:
+        n_values, n_kept, mean, rounds = sensors.sensor_baseline_clipped(rows).select(
+            "n_values", "n_kept", "baseline_mean", "rounds").first()
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("baseline"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (n_values, n_kept, mean, rounds) == (206, 200, pytest.approx(52.0), 7)
+    assert jobs <= 6 * rounds  # each leaves its plan in the memory of the driver
+
+
+def test_baseline_of_equal_values_beside_outliers(spark):
+    rows = [(i, "s", "a", "PRESSURE", 0.1 if i < 47 else 900.0) for i in range(48)]
+    assert rows_of(sensors.sensor_baseline_clipped(readings(spark, rows))) == [("s", 48, 47, 0.1, 0.0, 2)]
+
+
 # --- registry ---------------------------------------------------------------------
 
 def test_registry_against_readings(spark):
