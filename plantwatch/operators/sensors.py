@@ -210,46 +210,38 @@ def stuck_sensors(readings: DataFrame, min_run: int = 20, cell: str = "10 second
     """Runs of at least ``min_run`` consecutive identical non-NaN values.
 
     Readings are ordered by (event_time, partition, offset).  Runs are found
-    inside each (sensor, time cell) by a window; only the first and last run
-    of a cell can continue into a neighbouring cell, so just those boundary
-    runs (two per non-empty cell) are ordered per sensor and stitched.
-    Interior runs are final as found.
+    inside each (sensor, time cell), from the places where they start, so a
+    task sorts its readings once and holds no other copy of them.  Only the
+    first and last run of a cell can continue into a neighbouring cell; these
+    and the long runs are ordered per sensor and stitched.
     """
     order = ["event_time", "partition", "offset"]
     cell_us = interval_micros(cell)
-    r = readings.withColumn("_cell", F.floor(F.unix_micros("event_time") / F.lit(cell_us)))
-    w = Window.partitionBy("sensor_id", "_cell").orderBy(*order)
-    prev = F.lag("value").over(w)
-    starts = F.when(prev.isNull() | F.isnan("value") | F.isnan(prev) | (F.col("value") != prev), 1).otherwise(0)
-    r = r.withColumn("_s", starts).withColumn(
-        "_run", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = r.groupBy("sensor_id", "_cell", "_run").agg(
-        F.first("value").alias("value"),
-        F.min("event_time").alias("run_start"),
-        F.max("event_time").alias("run_end"),
-        F.count(F.lit(1)).alias("run_length"),
-    )
-    runs = runs.withColumn("_nruns", F.max("_run").over(Window.partitionBy("sensor_id", "_cell")))
-    boundary = (F.col("_run") == 1) | (F.col("_run") == F.col("_nruns"))
-    interior = runs.where(~boundary).select("sensor_id", "run_start", "run_end", "run_length", "value")
-
-    b = runs.where(boundary)
-    wb = Window.partitionBy("sensor_id").orderBy("_cell", "_run")
-    p_val, p_run, p_n = F.lag("value").over(wb), F.lag("_run").over(wb), F.lag("_nruns").over(wb)
-    joins = ((F.col("_run") == 1) & (p_run == p_n) & (F.col("value") == p_val)
-             & ~F.isnan("value") & ~F.isnan(p_val))
-    b = b.withColumn("_new", F.when(F.coalesce(joins, F.lit(False)), 0).otherwise(1))
-    b = b.withColumn("_grp", F.sum("_new").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
-    stitched = b.groupBy("sensor_id", "_grp").agg(
-        F.first("value").alias("value"),
-        F.min("run_start").alias("run_start"),
-        F.max("run_end").alias("run_end"),
-        F.sum("run_length").alias("run_length"),
-    ).select("sensor_id", "run_start", "run_end", F.col("run_length").cast("long"), "value")
-
-    return interior.unionByName(stitched).where(
-        (F.col("run_length") >= min_run) & ~F.isnan("value")
-    ).select("sensor_id", "run_start", "run_end", "run_length", "value")
+    whole = Window.partitionBy("sensor_id", "_cell")
+    w = whole.orderBy(*order)
+    prev = F.col("_prev")
+    starts = prev.isNull() | F.isnan("value") | F.isnan(prev) | (F.col("value") != prev)
+    r = readings.select("sensor_id", "value", *order, F.floor(F.unix_micros("event_time") / F.lit(cell_us)).alias("_cell"))
+    r = r.withColumns({
+        "_prev": F.lag("value").over(w), "_before": F.lag("event_time").over(w), "_row": F.row_number().over(w),
+        "_n": F.count(F.lit(1)).over(whole), "_end": F.max("event_time").over(whole)})
+    runs = r.where(starts).withColumns({"_next": F.lead("_row").over(w), "_until": F.lead("_before").over(w)}).select(
+        "sensor_id", "_cell", "_row", "value", F.col("event_time").alias("run_start"),
+        F.coalesce("_until", "_end").alias("run_end"),
+        (F.coalesce("_next", F.col("_n") + 1) - F.col("_row")).alias("run_length"),
+        (F.col("_row") == 1).alias("_first"), F.col("_next").isNull().alias("_last"))
+    runs = runs.where(F.col("_first") | F.col("_last") | (F.col("run_length") >= min_run))
+
+    by_sensor = Window.partitionBy("sensor_id").orderBy("_cell", "_row")
+    p_val, p_last = F.lag("value").over(by_sensor), F.lag("_last").over(by_sensor)
+    joins = F.col("_first") & p_last & (F.col("value") == p_val) & ~F.isnan("value")
+    runs = runs.withColumn("_new", F.when(F.coalesce(joins, F.lit(False)), 0).otherwise(1))
+    runs = runs.withColumn("_run", F.sum("_new").over(by_sensor.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("sensor_id", "_run").agg(
+        F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
+        F.sum("run_length").alias("run_length"), F.min("value").alias("value"),
+    ).where((F.col("run_length") >= min_run) & ~F.isnan("value")).select(
+        "sensor_id", "run_start", "run_end", "run_length", "value")
 
 
 def sensor_baseline_clipped(readings: DataFrame, sigmas: float = 3.0, min_values: int = 3) -> DataFrame:

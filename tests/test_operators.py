@@ -211,3 +211,13 @@ def test_stuck_runs_match_brute_force(spark):
                 exp.add((sid, run_n, run_v))
             run_v, run_n = (None, 0) if math.isnan(v) else (v, 1)
     assert got == exp
+
+
+def test_stuck_runs_read_each_reading_once(spark):
+    rows = spark.range(90).selectExpr(
+        "'s' AS sensor_id", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS event_time",
+        "CASE WHEN id BETWEEN 7 AND 52 THEN 1.5 WHEN id = 60 THEN double('NaN') ELSE double(id) END AS value")
+    runs = sensors.stuck_sensors(rows)
+    assert [(r.run_start.timestamp(), r.run_end.timestamp(), r.run_length, r.value) for r in runs.collect()] == [
+        (7, 52, 46, 1.5)]
+    assert runs._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
