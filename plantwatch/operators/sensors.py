@@ -268,8 +268,14 @@ def sensor_baseline_clipped(readings: DataFrame, sigmas: float = 3.0, min_values
     # The rounded mean of equal values can differ from them, while their deviation is zero.
     stays = F.col("value").between(F.col("low"), F.col("high")) & (
         (F.col("low") == F.col("high")) | (F.abs(F.col("value") - F.col("mean")) <= F.lit(sigmas) * F.col("spread")))
-    n_stored = None
+    active, n_stored = state, None
     for number in count(1):  # ends, as every further round drops a value
+        before = active.select("sensor_id", "n_values", F.col("n_kept").alias("n_before"), "mean", "spread", "low", "high")
+        after = values.join(before, "sensor_id").where(stays).select("sensor_id", "n_values", "n_before", "value") \
+            .groupBy("sensor_id", "n_values", "n_before").agg(*stats)
+        done = (F.col("n_kept") == F.col("n_before")) | (F.col("n_kept") < min_values)
+        state = stored(after.select("sensor_id", "n_values", *_BASELINE, done.alias("done"), F.lit(number).alias("rounds")),
+                       number)
         active = state.where(~F.col("done"))
         n_active = active.agg(F.sum("n_kept")).first()[0]
         if n_active is None:
@@ -278,12 +284,6 @@ def sensor_baseline_clipped(readings: DataFrame, sigmas: float = 3.0, min_values
             values = kept(values.join(active.select("sensor_id"), "sensor_id", "left_semi"), "baseline-values")
             n_stored = n_active
         n_stored = n_stored or n_active
-        before = active.select("sensor_id", "n_values", F.col("n_kept").alias("n_before"), "mean", "spread", "low", "high")
-        after = values.join(before, "sensor_id").where(stays).select("sensor_id", "n_values", "n_before", "value") \
-            .groupBy("sensor_id", "n_values", "n_before").agg(*stats)
-        done = (F.col("n_kept") == F.col("n_before")) | (F.col("n_kept") < min_values)
-        state = stored(after.select("sensor_id", "n_values", *_BASELINE, done.alias("done"), F.lit(number).alias("rounds")),
-                       number)
     mean = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.col("mean"))
     return spark.read.schema(state.schema).option("recursiveFileLookup", "true").parquet(states).where("done").select(
         "sensor_id", "n_values", "n_kept", mean.alias("baseline_mean"), F.col("spread").alias("baseline_stddev"), "rounds")
