@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from plantwatch.operators import alerts, averages, health, ingest
 from plantwatch.plans import streams
 from plantwatch.schemas import ALERT_COLUMNS, AVERAGE_COLUMNS, HEALTH_COLUMNS
+from plantwatch.session import shuffle_partitions
 from plantwatch.sources import tables
 from plantwatch.sources.stored_topic import read_records
 from plantwatch.streaming.job import job_outputs
@@ -109,3 +111,12 @@ def test_restarts_change_no_alert(spark, small_dir):
     b = read_batch_table(spark, many.table("alerts"))
     # The single run sees the final watermark once, so it closes the same windows.
     assert _rows(a, cols) == _rows(b, cols)
+
+
+def test_a_replay_keeps_no_more_state_stores_than_its_cores_serve(spark, small_dir):
+    with shuffle_partitions(spark, 40):
+        paths = streams.replay_into_job(spark, small_dir, n_slices=1, stages=2)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    for query in ("averages", "health"):
+        stores = [p for p in Path(paths.checkpoint(query), "state", "0").iterdir() if p.name.isdigit()]
+        assert len(stores) == 2 * spark.sparkContext.defaultParallelism < 40
