@@ -4,6 +4,7 @@ import json
 from datetime import timedelta
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from plantwatch.schemas import ALERT_COLUMNS, AVERAGE_COLUMNS, HEALTH_COLUMNS
 from plantwatch.session import shuffle_partitions
 from plantwatch.sources import tables
 from plantwatch.sources.stored_topic import read_records
+from plantwatch.streaming.alerts import transitions
 from plantwatch.streaming.job import job_outputs
 
 
@@ -120,3 +122,17 @@ def test_a_replay_keeps_no_more_state_stores_than_its_cores_serve(spark, small_d
     for query in ("averages", "health"):
         stores = [p for p in Path(paths.checkpoint(query), "state", "0").iterdir() if p.name.isdigit()]
         assert len(stores) == 2 * spark.sparkContext.defaultParallelism < 40
+
+
+def test_machines_of_one_group_keep_their_own_alerts():
+    """Averages made up for the test: machines in any order, some with an open alert."""
+    nan = float("nan")
+    found = [("b", 3, 97.0), ("a", 2, 90.0), ("b", 1, 80.0), ("a", 1, 99.0), ("b", 2, 96.0), ("c", 1, nan), ("d", 1, 95.0),
+             ("b", 4, nan), ("e", 2, 96.0), ("e", 1, 94.0)]
+    values = pd.DataFrame(found, columns=["machine_id", "window_start", "avg_value"]).assign(sensor_id="s", sensor_type="t")
+    out, alerting = transitions(values, {"a", "c", "e", "f"}, 95.0)
+    assert list(zip(out.machine_id, out.window_start, out.is_alert)) == [
+        ("a", 2, False), ("b", 2, True), ("e", 1, False), ("e", 2, True)]
+    assert alerting == {"b", "c", "e", "f"}
+    out, alerting = transitions(values[values.machine_id == "c"], {"c"}, 95.0)
+    assert out.empty and alerting == {"c"}
