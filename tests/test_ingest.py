@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from plantwatch.functions.validation import USUAL_PATTERN, payload_text
 from plantwatch.operators import ingest
 from plantwatch.schemas import RAW_RECORD
 from plantwatch.sources import tables
@@ -50,6 +51,10 @@ HAND_MADE = [
     GOOD.replace("2025-01-01T03", "2025-13-01T03"),
     '{"sensorId":"a","sensorId":"b"}',
     GOOD.replace("{", "{\n  ").replace(",", ",\n  "),
+    *[GOOD.replace("96.5", number) for number in (
+        "0", "-0", "-0.0", "-0.5", "-12.25", "007", "1.", "1e3", "123456789.123456", "1234567890.1", "0.1234567")],
+    GOOD.replace("2025-01-01T03", "2025-02-30T03"),
+    GOOD.replace("2025-01-01T03:00:01.123456", "2025-01-01T03:00:01.1234567890"),
     None,
 ]
 
@@ -111,6 +116,16 @@ def test_expected_fields_of_good_reading(spark):
     assert row.event_time.replace(tzinfo=timezone.utc) == T0 or row.event_time == T0.replace(tzinfo=None)
 
 
+def test_usual_payloads_are_not_parsed_as_json(spark):
+    """Ids in capitals are usual too; white space or another order of the fields is not."""
+    other = ['{' + GOOD[1:].replace(",", ", "), GOOD.replace('"type":"TEMPERATURE",', "")[:-1] + ',"type":"TEMPERATURE"}']
+    records = _records(spark, [GOOD, HAND_MADE[1], *other])
+    usual = records.where(payload_text(F.col("value")).rlike(USUAL_PATTERN))
+    assert sorted(r.offset for r in usual.collect()) == [0, 1]
+    found = ingest.ingest_readings(records).where("offset <> 1").drop("offset")
+    assert found.count() == 3 and found.distinct().count() == 1
+
+
 def test_reject_payload_text_and_null(spark):
     rej = ingest.rejected_readings(_records(spark, [None, "null", ""])).orderBy("offset").collect()
     assert [r.reason for r in rej[:3]] == ["null_payload", "null_payload", "not_json"]
