@@ -16,6 +16,7 @@ from plantwatch.sources import tables
 from plantwatch.sources.stored_topic import read_records
 from plantwatch.streaming.alerts import transitions
 from plantwatch.streaming.job import job_outputs
+from plantwatch.streaming.pipeline import use_rocksdb_state
 
 
 @pytest.fixture(scope="module")
@@ -124,6 +125,24 @@ def test_a_replay_keeps_no_more_state_stores_than_its_cores_serve(spark, small_d
         assert len(stores) == 2 * spark.sparkContext.defaultParallelism < 40
 
 
+def test_state_rows_are_written_without_counting_them(spark, tmp_path):
+    """A store that counts its rows looks up every key before writing it."""
+    query = spark.readStream.format("rate").load().groupBy("value").count().writeStream.format("noop").outputMode("update") \
+        .option("checkpointLocation", str(tmp_path))
+    use_rocksdb_state(spark)
+    with shuffle_partitions(spark, 1):
+        running = query.trigger(processingTime="1 second").start()
+    try:
+        for _ in range(60):
+            done = [p.stateOperators[0] for p in running.recentProgress if p.stateOperators]
+            if any(s.numRowsUpdated for s in done):
+                break
+            running.awaitTermination(1)
+    finally:
+        running.stop()
+    assert any(s.numRowsUpdated for s in done) and not any(s.numRowsTotal for s in done)
+
+
 def test_machines_of_one_group_keep_their_own_alerts():
     """Averages made up for the test: machines in any order, some with an open alert."""
     nan = float("nan")
