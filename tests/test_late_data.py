@@ -9,7 +9,8 @@ from plantwatch.operators import averages, health, ingest
 from plantwatch.plans import streams
 from plantwatch.schemas import AVERAGE_COLUMNS, HEALTH_COLUMNS
 from plantwatch.sources import history, tables
-from plantwatch.streaming.job import job_outputs
+from plantwatch.streaming.alignment import PartitionGate
+from plantwatch.streaming.job import TABLE_SCHEMAS, job_outputs
 
 
 def rows(df, *columns):
@@ -53,6 +54,34 @@ def test_repair_makes_the_history_complete(spark, small_dir, expected):
     assert streams.repair_history(job, path).count() == 0
 
 
+def test_a_window_is_averaged_once_when_the_slowest_partition_has_passed_it(spark, tmp_path):
+    noon = datetime(2026, 5, 4, 12, tzinfo=timezone.utc)
+    gate = PartitionGate(spark, str(tmp_path), partitions=2)
+
+    def deliver(batch_id, *found):
+        gate.deliver(spark.createDataFrame(
+            [(partition, offset, noon + timedelta(seconds=second), None, "s", "m", "PRESSURE", value, None)
+             for partition, offset, second, value in found],
+            "partition int, offset long, event_time timestamp, reason string, sensor_id string, machine_id string, "
+            "sensor_type string, value double, reading_ts timestamp_ntz"), batch_id)
+
+    def closed(table, *columns):
+        rows = spark.read.schema(TABLE_SCHEMAS[table]).parquet(gate.table(table))
+        found = rows.select(F.unix_seconds("window_start").alias("s"), *columns).collect()
+        return sorted((r.s - int(noon.timestamp()), *r[1:]) for r in found)
+
+    deliver(0, (0, 0, 1, 10.0), (0, 1, 50, 1.0), (1, 0, 2, 20.0))
+    assert closed("averages", "avg_value", "n_readings") == []
+    deliver(1, (1, 1, 9, 60.0), (1, 2, 36, 5.0))
+    for _ in range(2):  # a batch may be repeated
+        deliver(2, (1, 3, 5, 7.0), (1, 4, 70, 2.0))
+    assert closed("averages", "avg_value", "n_readings") == [(0, 30.0, 3), (30, 5.0, 1)]
+    assert closed("health", "n_metrics") == [(0, 1)]
+    gate.close()
+    assert closed("averages", "avg_value", "n_readings") == [(0, 30.0, 3), (30, 5.0, 1), (50, 1.0, 1), (70, 2.0, 1)]
+    assert closed("health", "n_metrics") == [(0, 1), (30, 2), (60, 1)]
+
+
 SCORES = "machine_id string, window_start timestamp, window_end timestamp, score double, status string, n_metrics long"
 
 
